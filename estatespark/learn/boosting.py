@@ -1,0 +1,242 @@
+"""Fitting and scoring boosted trees on Spark.
+
+Fitting:
+
+1. Quantile cut points of every feature come from one ``percentile_approx`` aggregation
+   (a fixed-size sketch per feature, merged map-side); missing values get a bin of their own.
+2. Base scores (mean or median label of each member's training rows) come from one
+   aggregation.
+3. The training rows are spread over a number of tasks sized to the data and trained in a
+   barrier stage (``mapInArrow(..., barrier=True)``): rows stay in their task, histograms are
+   summed with ``allGather`` once per growth pass, and one task returns the fitted trees.
+   Several members (folds, seeds or candidate settings) grow in the same pass.
+
+Scoring is a ``mapInArrow`` over any number of partitions with the trees shipped to the
+tasks: vectorised traversal per Arrow batch, no shuffle, other columns passed through.
+"""
+
+from __future__ import annotations
+
+import io
+import math
+from dataclasses import dataclass, field
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from estatespark.learn.params import BoostParams
+from estatespark.session import ship_package
+
+NO_FOLD = -99
+
+
+@dataclass
+class MemberSpec:
+    """One member of a joint fit: settings, the fold it holds out, and its feature columns."""
+    params: BoostParams
+    valid_fold: int = NO_FOLD
+    features: list[str] | None = None
+
+
+@dataclass
+class BoostedModel:
+    features: list[str]
+    members: list[dict]
+    curves: list[tuple] = field(default_factory=list)
+    best_rounds: list[int] = field(default_factory=list)
+
+    # ------------------------------------------------------------ inspection
+    def n_trees(self, member: int = 0) -> int:
+        return len(self.members[member]["trees"])
+
+    def node_table(self, spark) -> DataFrame:
+        """One row per split node: member, tree, node, feature name, threshold."""
+        rows = []
+        for m, mem in enumerate(self.members):
+            for t, tree in enumerate(mem["trees"]):
+                for n in np.nonzero(tree["feature"] >= 0)[0]:
+                    rows.append((m, t, int(n), self.features[int(tree["feature"][n])], float(tree["threshold"][n])))
+        schema = "member int, tree int, node int, feature string, threshold double"
+        return spark.createDataFrame(rows, schema)
+
+    def curve_frame(self, spark) -> DataFrame:
+        schema = "member int, round int, train_mae double, valid_mae double"
+        clean = [(m, r, a, None if math.isnan(b) else b) for m, r, a, b in self.curves]
+        return spark.createDataFrame(clean, schema)
+
+    # ------------------------------------------------------------ scoring
+    def predict(self, df: DataFrame, out_col: str = "prediction", members: list[int] | None = None,
+                n_trees: int | None = None, as_members: str | None = None) -> DataFrame:
+        """Add the mean prediction of the chosen members (and optionally each member's, as an array)."""
+        ship_package(df.sparkSession)
+        chosen = list(range(len(self.members))) if members is None else list(members)
+        packed = [pack_member(self.members[i], n_trees) for i in chosen]
+        features = self.features
+        schema = T.StructType(df.schema.fields + [T.StructField(out_col, T.DoubleType())]
+                              + ([T.StructField(as_members, T.ArrayType(T.DoubleType()))] if as_members else []))
+        want_members = as_members is not None
+        feature_pos = {name: i for i, name in enumerate(df.columns)}
+        idx = [feature_pos[f] for f in features]
+
+        def score(batches):
+            for batch in batches:
+                X = np.column_stack([
+                    batch.column(i).cast(pa.float64()).to_numpy(zero_copy_only=False) for i in idx
+                ]) if idx else np.zeros((batch.num_rows, 0))
+                preds = np.stack([predict_member(m, X) for m in packed], axis=1) if packed else \
+                    np.zeros((batch.num_rows, 0))
+                mean = preds.mean(axis=1)
+                cols = batch.columns + [pa.array(mean, type=pa.float64())]
+                names = batch.schema.names + [out_col]
+                if want_members:
+                    cols.append(pa.array([list(r) for r in preds], type=pa.list_(pa.float64())))
+                    names.append(as_members)
+                yield pa.RecordBatch.from_arrays(cols, names=names)
+
+        return df.mapInArrow(score, schema)
+
+
+def pack_member(member: dict, n_trees: int | None = None) -> dict:
+    trees = member["trees"][: n_trees] if n_trees is not None else member["trees"]
+    return {"base": member["base"], "trees": trees}
+
+
+def predict_member(member: dict, X: np.ndarray) -> np.ndarray:
+    n = X.shape[0]
+    out = np.full(n, float(member["base"]))
+    rows = np.arange(n)
+    for tree in member["trees"]:
+        feat, thr, ml, left, right, value = (tree["feature"], tree["threshold"], tree["missing_left"],
+                                             tree["left"], tree["right"], tree["value"])
+        node = np.zeros(n, dtype=np.int32)
+        while True:
+            f = feat[node]
+            inner = f >= 0
+            if not inner.any():
+                break
+            x = X[rows, np.maximum(f, 0)]
+            go_left = np.where(np.isnan(x), ml[node], x <= thr[node])
+            node = np.where(inner, np.where(go_left, left[node], right[node]), node)
+        out += value[node]
+    return out
+
+
+# ---------------------------------------------------------------- fitting
+
+
+def quantile_edges(df: DataFrame, features: list[str], max_bins: int = 64,
+                   accuracy: int = 10000) -> list[np.ndarray]:
+    """Sorted distinct cut points per feature from one sketch aggregation (nulls ignored)."""
+    grid = [i / max_bins for i in range(1, max_bins)]
+    aggs = [F.percentile_approx(F.col(f"`{c}`").cast("double"), grid, accuracy).alias(f"q{i}")
+            for i, c in enumerate(features)]
+    aggs += [F.max(F.col(f"`{c}`").cast("double")).alias(f"m{i}") for i, c in enumerate(features)]
+    row = df.agg(*aggs).first()
+    edges = []
+    for i in range(len(features)):
+        q = row[f"q{i}"] or []
+        top = row[f"m{i}"]
+        e = np.unique(np.array([v for v in q if v is not None], dtype=np.float64))
+        # the largest value needs no cut point of its own
+        if top is not None:
+            e = e[e < top]
+        edges.append(e)
+    return edges
+
+
+def base_scores(df: DataFrame, label: str, fold_col: str | None, specs: list[MemberSpec]) -> list[float]:
+    """Mean (squared loss) or exact median (absolute loss) label of each member's training rows."""
+    aggs = []
+    for i, s in enumerate(specs):
+        y = F.col(label)
+        if fold_col is not None and s.valid_fold != NO_FOLD:
+            y = F.when(F.col(fold_col) != F.lit(s.valid_fold), y)
+        aggs.append((F.median(y) if s.params.loss == "absolute" else F.avg(y)).alias(f"b{i}"))
+    row = df.agg(*aggs).first()
+    return [float(row[f"b{i}"] or 0.0) for i in range(len(specs))]
+
+
+def choose_tasks(spark, rows: int, rows_per_task: int = 200_000) -> int:
+    slots = max(1, spark.sparkContext.defaultParallelism)
+    return max(1, min(slots, math.ceil(rows / rows_per_task)))
+
+
+def fit(df: DataFrame, features: list[str], label: str, specs: list[MemberSpec],
+        fold_col: str | None = None, key_cols: list[str] | None = None, max_bins: int = 64,
+        patience: int | None = None, groups: list[int] | None = None, tasks: int | None = None,
+        keep_trees: bool = True, rounds: int | None = None) -> BoostedModel:
+    """Fit every member on the labelled rows of ``df`` in one barrier stage.
+
+    ``features`` lists all feature columns; a member may use a subset of them (its own
+    ``features``), all subsets having the same length.  Rows whose ``fold_col`` equals a
+    member's ``valid_fold`` are that member's holdout.  ``key_cols`` identify rows for the
+    seeded row sampling (default: all columns), so sampling ignores partitioning.
+    """
+    spark = df.sparkSession
+    ship_package(spark)
+    labelled = df.where(F.col(label).isNotNull())
+    edges = quantile_edges(labelled, features, max_bins)
+    bases = base_scores(labelled, label, fold_col, specs)
+    key_cols = key_cols or df.columns
+    prepared = labelled.select(
+        *[F.col(f"`{c}`").cast("double").alias(f"x{i}") for i, c in enumerate(features)],
+        F.col(label).cast("double").alias("y"),
+        (F.col(fold_col).cast("int") if fold_col else F.lit(0)).alias("fold"),
+        F.xxhash64(*[F.col(f"`{c}`") for c in key_cols]).alias("key"))
+    if tasks is None:
+        tasks = choose_tasks(spark, labelled.count() * max(1, len(specs)) // 4)
+    spec_payload = []
+    for s, b in zip(specs, bases):
+        names = s.features or features
+        spec_payload.append({"params": s.params, "valid_fold": s.valid_fold, "base": b,
+                             "features": [features.index(c) for c in names]})
+    total_rounds = rounds if rounds is not None else max(s.params.rounds for s in specs)
+    n_features = len(features)
+
+    def train(batches):
+        from pyspark import BarrierTaskContext
+
+        from estatespark.learn.growth import Reducer, train_members
+        ctx = BarrierTaskContext.get()
+        table = pa.Table.from_batches(list(batches))
+        if table.num_rows:
+            X = np.column_stack([table.column(f"x{i}").to_numpy(zero_copy_only=False).astype(np.float64)
+                                 for i in range(n_features)])
+            y = table.column("y").to_numpy(zero_copy_only=False).astype(np.float64)
+            fold = table.column("fold").to_numpy(zero_copy_only=False).astype(np.int64)
+            key = table.column("key").to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+        else:
+            X = np.zeros((0, n_features))
+            y = np.zeros(0)
+            fold = np.zeros(0, dtype=np.int64)
+            key = np.zeros(0, dtype=np.uint64)
+        members, curves, best = train_members(X, y, fold, key, edges, spec_payload, total_rounds,
+                                              Reducer(ctx), patience=patience, groups=groups,
+                                              keep_trees=keep_trees)
+        if ctx.partitionId() != 0:
+            return
+        buf = io.BytesIO()
+        np.save(buf, np.array({"trees": [[t for t in m.trees if t is not None] for m in members],
+                               "bases": [m.base for m in members], "curves": curves, "best": best},
+                              dtype=object), allow_pickle=True)
+        yield pa.RecordBatch.from_arrays([pa.array([buf.getvalue()], type=pa.binary())], names=["model"])
+
+    blob = (prepared.repartition(tasks).mapInArrow(train, "model binary", barrier=True)
+            .collect()[0]["model"])
+    payload = np.load(io.BytesIO(blob), allow_pickle=True).item()
+    members = [{"base": b, "trees": trees} for b, trees in zip(payload["bases"], payload["trees"])]
+    return BoostedModel(features, members, payload["curves"], payload["best"])
+
+
+def mean_absolute_error(df: DataFrame, label: str, pred: str) -> float:
+    row = df.where(F.col(label).isNotNull()).agg(F.avg(F.abs(F.col(label) - F.col(pred)))).first()
+    return float(row[0]) if row[0] is not None else float("nan")
+
+
+def median_label_mae(df: DataFrame, label: str) -> float:
+    """Mean absolute error of predicting every row with the median label."""
+    med = df.agg(F.median(label)).first()[0]
+    return mean_absolute_error(df.withColumn("__m", F.lit(med)), label, "__m")

@@ -1,0 +1,426 @@
+"""Tree growth inside training tasks.
+
+Every training task holds one partition of the binned rows.  Per growth pass each task
+builds gradient histograms of its own rows with ``numpy.bincount`` and the tasks sum them
+with one ``allGather`` of the barrier stage; every task then takes the same split
+decisions from the same summed histograms, so the trees agree without a coordinator.
+Only histograms (sized by nodes x features x bins, never by rows) and per-round error
+sums cross the network.
+
+Histogram subtraction halves the work: only the smaller child of a split is counted, the
+larger one is its parent minus the smaller.  Best-first growth expands, in one pass, all
+leaves that could still be among the next splits under the leaf cap, then replays the
+exact best-first order on the evaluated nodes, so a 32-leaf tree needs about as many
+passes as it is deep instead of one pass per split.
+"""
+
+from __future__ import annotations
+
+import base64
+import heapq
+from dataclasses import dataclass
+
+import numpy as np
+
+_MASK64 = np.uint64(0xFFFFFFFFFFFFFFFF)
+
+
+def mix64(x: np.ndarray) -> np.ndarray:
+    """SplitMix64 finaliser on uint64 values (wrapping arithmetic)."""
+    with np.errstate(over="ignore"):
+        z = x + np.uint64(0x9E3779B97F4A7C15)
+        z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+        return z ^ (z >> np.uint64(31))
+
+
+def unit_draw(keys: np.ndarray, *salt: int) -> np.ndarray:
+    """Uniform [0, 1) per row from its content key and integer salts; partition independent."""
+    z = keys.astype(np.uint64)
+    for s in salt:
+        z = mix64(z ^ mix64(np.full(1, np.uint64(int(s) & 0xFFFFFFFFFFFFFFFF))))
+    return (z >> np.uint64(11)).astype(np.float64) / float(1 << 53)
+
+
+class Reducer:
+    """Sums arrays over all tasks of a barrier stage, in task order, so every task agrees."""
+
+    def __init__(self, ctx=None):
+        self.ctx = ctx
+        self.tasks = 1 if ctx is None else len(ctx.getTaskInfos())
+
+    def sum(self, arr: np.ndarray) -> np.ndarray:
+        if self.tasks == 1:
+            return arr
+        msg = base64.b64encode(np.ascontiguousarray(arr, dtype=np.float64).tobytes()).decode("ascii")
+        parts = self.ctx.allGather(msg)
+        total = np.zeros(arr.size, dtype=np.float64)
+        for p in parts:
+            total += np.frombuffer(base64.b64decode(p), dtype=np.float64)
+        return total.reshape(arr.shape)
+
+
+def soft(g, alpha):
+    return np.sign(g) * np.maximum(np.abs(g) - alpha, 0.0)
+
+
+def node_score(g, h, alpha, lam):
+    t = soft(g, alpha)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        return np.where(h + lam > 0, t * t / (h + lam), 0.0)
+
+
+@dataclass
+class Split:
+    gain: float
+    feature: int
+    bin: int
+    missing_left: bool
+    gl: float
+    hl: float
+    gr: float
+    hr: float
+
+
+def best_split(hist: np.ndarray, allowed: np.ndarray, alpha: float, lam: float,
+               min_child_weight: float) -> Split | None:
+    """Best split of one node from its (2, F, B) histogram; bin 0 holds missing values.
+
+    Candidate rule: bin <= t goes left, missing values go left or right.  Ties go to the
+    lowest feature, then the lowest bin, then missing-left.
+    """
+    G, H = hist[0], hist[1]
+    gt, ht = float(G[0].sum()), float(H[0].sum())
+    g0, h0 = G[:, :1], H[:, :1]
+    cg = np.cumsum(G[:, 1:], axis=1)
+    ch = np.cumsum(H[:, 1:], axis=1)
+    parent = node_score(gt, ht, alpha, lam)
+    best = None
+    gains = []
+    for miss_left in (True, False):
+        gl = cg + g0 if miss_left else cg
+        hl = ch + h0 if miss_left else ch
+        gr, hr = gt - gl, ht - hl
+        gain = node_score(gl, hl, alpha, lam) + node_score(gr, hr, alpha, lam) - parent
+        ok = (hl >= min_child_weight) & (hr >= min_child_weight) & (hl > 0) & (hr > 0) & allowed[:, None]
+        gains.append(np.where(ok, gain, -np.inf))
+    stacked = np.stack(gains, axis=-1)          # (F, B-1, 2): feature, bin, missing side
+    flat = int(np.argmax(stacked))
+    f, t, side = np.unravel_index(flat, stacked.shape)
+    value = stacked[f, t, side]
+    if not np.isfinite(value) or value <= 1e-12:
+        return best
+    miss_left = side == 0
+    gl = float(cg[f, t] + (g0[f, 0] if miss_left else 0.0))
+    hl = float(ch[f, t] + (h0[f, 0] if miss_left else 0.0))
+    return Split(float(value), int(f), int(t) + 1, bool(miss_left), gl, hl, gt - gl, ht - hl)
+
+
+class Tree:
+    """A growing tree: node arrays plus per-node statistics and histograms."""
+
+    def __init__(self, capacity: int):
+        self.feature = np.full(capacity, -1, dtype=np.int32)
+        self.bin = np.zeros(capacity, dtype=np.int32)
+        self.miss_left = np.zeros(capacity, dtype=bool)
+        self.left = np.full(capacity, -1, dtype=np.int32)
+        self.right = np.full(capacity, -1, dtype=np.int32)
+        self.depth = np.zeros(capacity, dtype=np.int32)
+        self.g = np.zeros(capacity)
+        self.h = np.zeros(capacity)
+        self.committed = np.zeros(capacity, dtype=bool)
+        self.split: dict[int, Split | None] = {}
+        self.hist: dict[int, np.ndarray] = {}
+        self.size = 1
+
+    def grow(self, n: int, s: Split) -> tuple[int, int]:
+        if self.size + 2 > len(self.feature):
+            self._enlarge()
+        a, b = self.size, self.size + 1
+        self.size += 2
+        self.feature[n], self.bin[n], self.miss_left[n] = s.feature, s.bin, s.missing_left
+        self.left[n], self.right[n] = a, b
+        self.depth[a] = self.depth[b] = self.depth[n] + 1
+        self.g[a], self.h[a], self.g[b], self.h[b] = s.gl, s.hl, s.gr, s.hr
+        return a, b
+
+    def _enlarge(self):
+        for name in ("feature", "bin", "miss_left", "left", "right", "depth", "g", "h", "committed"):
+            arr = getattr(self, name)
+            fill = -1 if name in ("feature", "left", "right") else 0
+            extra = np.full(len(arr), fill, dtype=arr.dtype)
+            setattr(self, name, np.concatenate([arr, extra]))
+
+
+class Member:
+    """One model trained in the shared pass: its settings, rows, features and state."""
+
+    def __init__(self, index, params, feature_idx, train_mask, valid_mask, base, keys):
+        self.index = index
+        self.p = params
+        self.feature_idx = np.asarray(feature_idx, dtype=np.int64)
+        self.train_mask = train_mask
+        self.valid_mask = valid_mask
+        self.base = base
+        self.keys = keys
+        self.trees: list[dict] = []
+        self.active = True
+        self.pred = None
+
+    # ------------------------------------------------------------ per-round set-up
+    def start_round(self, r: int, y: np.ndarray, n_features: int):
+        p = self.p
+        if p.loss == "absolute":
+            self.grad = np.sign(self.pred - y)
+        else:
+            self.grad = self.pred - y
+        self.hess = np.ones_like(y)
+        use = self.train_mask
+        if p.subsample < 1.0:
+            period = r // max(1, p.bagging_freq)
+            use = use & (unit_draw(self.keys, p.seed, self.index, period) < p.subsample)
+        self.use = use
+        rng = np.random.default_rng([p.seed + 7919, self.index, r])
+        k = max(1, int(p.colsample * n_features)) if p.colsample < 1.0 else n_features
+        allowed = np.zeros(n_features, dtype=bool)
+        allowed[rng.choice(n_features, size=k, replace=False) if k < n_features else slice(None)] = True
+        self.allowed = allowed
+        cap = 2 * p.max_leaves + 2 if p.max_leaves else 2 ** (min(p.max_depth, 12) + 1) + 2
+        self.tree = Tree(cap)
+        self.node = np.zeros(len(y), dtype=np.int32)
+        self.pending: list[int] = [0]         # nodes whose histogram is computed this pass
+        self.derive: list[tuple[int, int, int]] = []  # (child to derive, counted sibling, parent)
+        self.growing = True
+
+    # ------------------------------------------------------------ histograms
+    def local_hists(self, bins: np.ndarray, n_bins: int) -> np.ndarray:
+        F = len(self.feature_idx)
+        if not self.pending:
+            return np.zeros((0, 2, F, n_bins))
+        slot = np.full(self.tree.size, -1, dtype=np.int64)
+        slot[self.pending] = np.arange(len(self.pending))
+        rows = np.nonzero(self.use)[0]
+        s = slot[self.node[rows]]
+        keep = s >= 0
+        rows, s = rows[keep], s[keep]
+        nb = bins[rows][:, self.feature_idx].astype(np.int64)
+        flat = ((s[:, None] * F + np.arange(F)[None, :]) * n_bins + nb).ravel()
+        size = len(self.pending) * F * n_bins
+        G = np.bincount(flat, weights=np.repeat(self.grad[rows], F), minlength=size)
+        H = np.bincount(flat, weights=np.repeat(self.hess[rows], F), minlength=size)
+        return np.stack([G.reshape(len(self.pending), F, n_bins), H.reshape(len(self.pending), F, n_bins)], axis=1)
+
+    def receive(self, hists: np.ndarray):
+        t, p = self.tree, self.p
+        for i, n in enumerate(self.pending):
+            t.hist[n] = hists[i]
+        for child, counted, parent in self.derive:
+            t.hist[child] = t.hist[parent] - t.hist[counted]
+        new_nodes = list(self.pending) + [c for c, _, _ in self.derive]
+        if 0 in self.pending:
+            t.g[0], t.h[0] = float(hists[0][0][0].sum()), float(hists[0][1][0].sum())
+        for n in new_nodes:
+            t.split[n] = best_split(t.hist[n], self.allowed, p.alpha, p.lam, p.min_child_weight) \
+                if t.depth[n] < p.max_depth else None
+        # parents' histograms are no longer needed
+        for _c, _s, parent in self.derive:
+            t.hist.pop(parent, None)
+        self.pending, self.derive = [], []
+
+    # ------------------------------------------------------------ expansion
+    def expand(self, nodes: list[int], bins: np.ndarray):
+        t, p = self.tree, self.p
+        for n in nodes:
+            s = t.split[n]
+            a, b = t.grow(n, s)
+            t.split[a] = t.split[b] = None
+            need = t.depth[a] < p.max_depth
+            if need:
+                small, large = (a, b) if s.hl <= s.hr else (b, a)
+                self.pending.append(small)
+                self.derive.append((large, small, n))
+            else:
+                t.hist.pop(n, None)
+        if nodes:
+            self._route(nodes, bins)
+
+    def _route(self, nodes, bins):
+        t = self.tree
+        expanding = np.zeros(t.size, dtype=bool)
+        expanding[nodes] = True
+        at = expanding[self.node]
+        rows = np.nonzero(at)[0]
+        nd = self.node[rows]
+        x = bins[rows, self.feature_idx[t.feature[nd]]].astype(np.int32)
+        go_left = np.where(x == 0, t.miss_left[nd], x <= t.bin[nd])
+        self.node[rows] = np.where(go_left, t.left[nd], t.right[nd])
+
+    def plan_pass(self, bins: np.ndarray) -> None:
+        """Decide what this member expands next; sets ``growing`` False when the tree is done."""
+        if not self.growing:
+            return
+        t, p = self.tree, self.p
+        if p.max_leaves is None:
+            frontier = [n for n in range(t.size) if t.left[n] < 0 and t.split.get(n) is not None
+                        and not t.committed[n]]
+            for n in frontier:
+                t.committed[n] = True
+            if not frontier:
+                self.growing = False
+                return
+            self.expand(frontier, bins)
+            if not self.pending:
+                self.growing = False
+            return
+        # best-first: replay the exact order on evaluated nodes
+        budget = p.max_leaves - 1
+        t.committed[:] = False
+        heap = [(-t.split[0].gain, 0, 0)] if t.split.get(0) else []
+        done = 0
+        need: list[int] = []
+        while heap and done < budget:
+            _neg, _order, n = heapq.heappop(heap)
+            if t.left[n] >= 0:
+                t.committed[n] = True
+                done += 1
+                for c in (t.left[n], t.right[n]):
+                    if t.split.get(c) is not None:
+                        heapq.heappush(heap, (-t.split[c].gain, int(c), int(c)))
+                continue
+            # n is the next split but its children are not evaluated: expand it and every other
+            # unexpanded leaf that still fits in the remaining budget
+            rest = [n] + [m for _g, _o, m in heapq.nsmallest(budget - done - 1, heap) if t.left[m] < 0]
+            need = rest[: budget - done]
+            break
+        if not need:
+            self.growing = False
+            return
+        self.expand(need, bins)
+        if not self.pending and not need:
+            self.growing = False
+
+    # ------------------------------------------------------------ finishing a tree
+    def finish_tree(self, bins: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
+        """Fix leaf values, record the tree, and return each row's leaf value."""
+        t, p = self.tree, self.p
+        if p.max_leaves is None:
+            internal = t.left[: t.size] >= 0
+        else:
+            internal = t.committed[: t.size].copy()
+        size = t.size
+        feature = np.where(internal, t.feature[:size], -1)
+        left = np.where(internal, t.left[:size], -1)
+        right = np.where(internal, t.right[:size], -1)
+        value = np.where(internal, 0.0, -p.eta * soft(t.g[:size], p.alpha) / np.maximum(t.h[:size] + p.lam, 1e-12))
+        # rows' leaves: walk the committed tree
+        node = np.zeros(bins.shape[0], dtype=np.int32)
+        for _ in range(int(t.depth[:size].max()) + 1):
+            f = feature[node]
+            inner = f >= 0
+            if not inner.any():
+                break
+            idx = np.nonzero(inner)[0]
+            nd = node[idx]
+            x = bins[idx, self.feature_idx[feature[nd]]].astype(np.int32)
+            go_left = np.where(x == 0, t.miss_left[nd], x <= t.bin[nd])
+            node[idx] = np.where(go_left, left[nd], right[nd])
+        # thresholds in raw units for scoring: bin <= b  <=>  x <= edges[b - 1]
+        thr = np.full(size, np.inf)
+        for n in np.nonzero(internal)[0]:
+            e = edges[self.feature_idx[feature[n]]]
+            b = t.bin[n]
+            thr[n] = e[b - 1] if b - 1 < len(e) else np.inf
+        self.trees.append({"feature": np.where(internal, self.feature_idx[np.maximum(feature, 0)], -1).astype(np.int32),
+                           "threshold": thr, "missing_left": t.miss_left[:size].copy(),
+                           "left": left.astype(np.int32), "right": right.astype(np.int32), "value": value})
+        return value[node]
+
+
+def bin_matrix(X: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
+    """Bin codes: 0 for missing, else 1 + number of edges below the value."""
+    out = np.zeros(X.shape, dtype=np.uint8 if max(len(e) for e in edges) < 254 else np.uint16)
+    for j, e in enumerate(edges):
+        col = X[:, j]
+        miss = np.isnan(col)
+        codes = np.searchsorted(e, col, side="left") + 1
+        codes[miss] = 0
+        out[:, j] = codes
+    return out
+
+
+def train_members(X, y, fold, keys, edges, specs, rounds, reducer, patience=None, groups=None,
+                  keep_trees=True):
+    """Boost all members together; returns (members, curves, best rounds per group).
+
+    ``specs`` holds per member: params, feature indices, validation fold (rows with that fold
+    are held out; -99 for none) and base score.  ``groups`` maps members to early-stopping
+    groups whose mean holdout error is watched with ``patience`` rounds.
+    """
+    bins = bin_matrix(X, edges)
+    n_bins = int(bins.max()) + 1 if bins.size else 1
+    n_bins = max(n_bins, max(len(e) for e in edges) + 2)
+    members = []
+    for i, s in enumerate(specs):
+        valid = fold == s["valid_fold"]
+        m = Member(i, s["params"], s["features"], ~valid & ~np.isnan(y), valid & ~np.isnan(y), s["base"], keys)
+        m.pred = np.full(len(y), float(s["base"]))
+        members.append(m)
+    n_features = len(specs[0]["features"])
+    groups = groups or list(range(len(specs)))
+    n_groups = max(groups) + 1
+    best = [np.inf] * n_groups
+    best_round = [0] * n_groups
+    stale = [0] * n_groups
+    group_active = [True] * n_groups
+    curves = []
+    yz = np.nan_to_num(y)
+    for r in range(rounds):
+        live = [m for m in members if m.active]
+        if not live:
+            break
+        for m in live:
+            m.start_round(r, yz, n_features)
+        while True:
+            # gather this pass's requests from every member, in member order
+            parts = [m.local_hists(bins, n_bins) for m in live]
+            sizes = [p.shape[0] for p in parts]
+            if sum(sizes):
+                total = reducer.sum(np.concatenate(parts, axis=0))
+                at = 0
+                for m, k in zip(live, sizes):
+                    if k or m.derive:
+                        m.receive(total[at: at + k])
+                    at += k
+            for m in live:
+                m.plan_pass(bins)
+            if not any(m.growing for m in live):
+                break
+        sums = np.zeros((len(members), 4))
+        for m in live:
+            m.pred += m.finish_tree(bins, edges)
+            if not keep_trees:
+                m.trees[-1] = None
+        for m in members:
+            err = np.abs(yz - m.pred)
+            sums[m.index] = [err[m.train_mask].sum(), m.train_mask.sum(), err[m.valid_mask].sum(), m.valid_mask.sum()]
+        sums = reducer.sum(sums)
+        with np.errstate(invalid="ignore", divide="ignore"):
+            train_mae = sums[:, 0] / sums[:, 1]
+            valid_mae = sums[:, 2] / sums[:, 3]
+        for m in live:
+            curves.append((m.index, r + 1, float(train_mae[m.index]), float(valid_mae[m.index])))
+        if patience is not None:
+            for g in range(n_groups):
+                if not group_active[g]:
+                    continue
+                idx = [m.index for m in members if groups[m.index] == g]
+                score = float(np.mean(valid_mae[idx]))
+                if score < best[g]:
+                    best[g], best_round[g], stale[g] = score, r + 1, 0
+                else:
+                    stale[g] += 1
+                if stale[g] >= patience:
+                    group_active[g] = False
+                    for i in idx:
+                        members[i].active = False
+    return members, curves, best_round

@@ -1,0 +1,55 @@
+"""Settings of the boosted-tree learner and the presets of the three recipes."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, replace
+
+
+@dataclass(frozen=True)
+class BoostParams:
+    """One boosted model.
+
+    ``max_leaves`` switches from level-by-level growth to best-first growth with a leaf cap.
+    ``min_child_weight`` is the least hessian sum (row count under these losses) per child.
+    ``alpha`` and ``lam`` are the L1 and L2 penalties on leaf sums; ``subsample`` rows are
+    redrawn every ``bagging_freq`` rounds and ``colsample`` features are drawn per tree.
+    """
+    rounds: int
+    eta: float
+    max_depth: int = 6
+    max_leaves: int | None = None
+    min_child_weight: float = 1.0
+    alpha: float = 0.0
+    lam: float = 1.0
+    subsample: float = 1.0
+    colsample: float = 1.0
+    bagging_freq: int = 1
+    loss: str = "squared"
+    seed: int = 0
+
+    def with_(self, **kw) -> "BoostParams":
+        return replace(self, **kw)
+
+
+# Level-wise squared-loss model of the region-statistics recipe.
+DEPTHWISE = BoostParams(rounds=474, eta=0.025, max_depth=6, min_child_weight=2, subsample=0.8,
+                        colsample=0.8, alpha=1.6, lam=10.0, loss="squared")
+
+# Best-first model of the region-statistics recipe: 32 leaves, depth cap 100, 85% of features
+# per tree, 95% of rows redrawn every 8 rounds, at least 20 rows per leaf, no L2 penalty.
+LEAFWISE = BoostParams(rounds=2930, eta=0.0025, max_depth=100, max_leaves=32, min_child_weight=20,
+                       subsample=0.95, colsample=0.85, bagging_freq=8, lam=0.0, loss="squared")
+
+# Absolute-loss model of the region-statistics recipe, and of the profiled recipe per seed.
+ABSOLUTE = BoostParams(rounds=630, eta=0.03, max_depth=6, lam=3.0, min_child_weight=1, loss="absolute")
+
+# The month-effect recipe's fold models: the best-first settings at rate 0.01, 1000 rounds.
+FOLD_MODEL = LEAFWISE.with_(rounds=1000, eta=0.01)
+
+# The exploratory model whose split counts rank features.
+IMPORTANCE = BoostParams(rounds=100, eta=0.05, max_depth=8, subsample=0.7, colsample=0.7,
+                         min_child_weight=1, lam=1.0, seed=0, loss="squared")
+
+# Starting point of the hyperparameter sweeps.
+TUNING_START = BoostParams(rounds=5000, eta=0.01, max_depth=6, min_child_weight=1, subsample=1.0,
+                           colsample=1.0, alpha=0.0, lam=1.0, loss="squared")
