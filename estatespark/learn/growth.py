@@ -82,38 +82,59 @@ class Split:
     hr: float
 
 
-def best_split(hist: np.ndarray, allowed: np.ndarray, alpha: float, lam: float,
-               min_child_weight: float) -> Split | None:
-    """Best split of one node from its (2, F, B) histogram; bin 0 holds missing values.
+def best_splits(hists: np.ndarray, allowed: np.ndarray, alpha: float, lam: float,
+                min_child_weight: float) -> list[Split | None]:
+    """Best split of each node from its (2, F, B) histogram; bin 0 holds missing values.
 
+    ``hists`` stacks k nodes as (k, 2, F, B) and all are scored in one vectorised step.
     Candidate rule: bin <= t goes left, missing values go left or right.  Ties go to the
     lowest feature, then the lowest bin, then missing-left.
     """
-    G, H = hist[0], hist[1]
-    gt, ht = float(G[0].sum()), float(H[0].sum())
-    g0, h0 = G[:, :1], H[:, :1]
-    cg = np.cumsum(G[:, 1:], axis=1)
-    ch = np.cumsum(H[:, 1:], axis=1)
-    parent = node_score(gt, ht, alpha, lam)
-    best = None
-    gains = []
-    for miss_left in (True, False):
-        gl = cg + g0 if miss_left else cg
-        hl = ch + h0 if miss_left else ch
-        gr, hr = gt - gl, ht - hl
-        gain = node_score(gl, hl, alpha, lam) + node_score(gr, hr, alpha, lam) - parent
-        ok = (hl >= min_child_weight) & (hr >= min_child_weight) & (hl > 0) & (hr > 0) & allowed[:, None]
-        gains.append(np.where(ok, gain, -np.inf))
-    stacked = np.stack(gains, axis=-1)          # (F, B-1, 2): feature, bin, missing side
-    flat = int(np.argmax(stacked))
-    f, t, side = np.unravel_index(flat, stacked.shape)
-    value = stacked[f, t, side]
-    if not np.isfinite(value) or value <= 1e-12:
-        return best
-    miss_left = side == 0
-    gl = float(cg[f, t] + (g0[f, 0] if miss_left else 0.0))
-    hl = float(ch[f, t] + (h0[f, 0] if miss_left else 0.0))
-    return Split(float(value), int(f), int(t) + 1, bool(miss_left), gl, hl, gt - gl, ht - hl)
+    k = hists.shape[0]
+    if k == 0:
+        return []
+    G, H = hists[:, 0], hists[:, 1]                         # (k, F, B)
+    gt = G[:, 0, :].sum(axis=1)                             # totals, (k,)
+    ht = H[:, 0, :].sum(axis=1)
+    g0, h0 = G[:, :, :1], H[:, :, :1]
+    cg = np.cumsum(G[:, :, 1:], axis=2)                     # (k, F, B-1)
+    ch = np.cumsum(H[:, :, 1:], axis=2)
+    shrink = (lambda g: g) if alpha == 0 else (lambda g: np.sign(g) * np.maximum(np.abs(g) - alpha, 0.0))
+
+    def score(g, h):
+        t = shrink(g)
+        den = h + lam
+        return np.divide(t * t, den, out=np.zeros_like(t), where=den > 0)
+
+    parent = score(gt, ht)[:, None, None]
+    gtb, htb = gt[:, None, None], ht[:, None, None]
+    stacked = np.empty(cg.shape + (2,))
+    for side, (gl, hl) in enumerate(((cg + g0, ch + h0), (cg, ch))):
+        hr = htb - hl
+        gain = score(gl, hl) + score(gtb - gl, hr) - parent
+        ok = (hl >= min_child_weight) & (hr >= min_child_weight) & (hl > 0) & (hr > 0) & allowed[None, :, None]
+        stacked[..., side] = np.where(ok, gain, -np.inf)
+    flat = stacked.reshape(k, -1)
+    pick = np.argmax(flat, axis=1)
+    out: list[Split | None] = []
+    for i in range(k):
+        value = flat[i, pick[i]]
+        if not np.isfinite(value) or value <= 1e-12:
+            out.append(None)
+            continue
+        f, t, side = np.unravel_index(pick[i], stacked.shape[1:])
+        miss_left = side == 0
+        gl = float(cg[i, f, t] + (g0[i, f, 0] if miss_left else 0.0))
+        hl = float(ch[i, f, t] + (h0[i, f, 0] if miss_left else 0.0))
+        out.append(Split(float(value), int(f), int(t) + 1, bool(miss_left), gl, hl,
+                         float(gt[i]) - gl, float(ht[i]) - hl))
+    return out
+
+
+def best_split(hist: np.ndarray, allowed: np.ndarray, alpha: float, lam: float,
+               min_child_weight: float) -> Split | None:
+    """Best split of one node from its (2, F, B) histogram."""
+    return best_splits(hist[None], allowed, alpha, lam, min_child_weight)[0]
 
 
 class Tree:
@@ -219,9 +240,14 @@ class Member:
         new_nodes = list(self.pending) + [c for c, _, _ in self.derive]
         if 0 in self.pending:
             t.g[0], t.h[0] = float(hists[0][0][0].sum()), float(hists[0][1][0].sum())
+        open_nodes = [n for n in new_nodes if t.depth[n] < p.max_depth]
         for n in new_nodes:
-            t.split[n] = best_split(t.hist[n], self.allowed, p.alpha, p.lam, p.min_child_weight) \
-                if t.depth[n] < p.max_depth else None
+            t.split[n] = None
+        if open_nodes:
+            found = best_splits(np.stack([t.hist[n] for n in open_nodes]), self.allowed,
+                                p.alpha, p.lam, p.min_child_weight)
+            for n, sp in zip(open_nodes, found):
+                t.split[n] = sp
         # parents' histograms are no longer needed
         for _c, _s, parent in self.derive:
             t.hist.pop(parent, None)
@@ -375,6 +401,9 @@ def train_members(X, y, fold, keys, edges, specs, rounds, reducer, patience=None
     curves = []
     yz = np.nan_to_num(y)
     for r in range(rounds):
+        for m in members:
+            if r >= m.p.rounds:
+                m.active = False
         live = [m for m in members if m.active]
         if not live:
             break

@@ -54,55 +54,79 @@ def apply_code_book(df: DataFrame, book: DataFrame, columns: list[str],
     return out.select(*df.columns)
 
 
-def ordered_target_encode(df: DataFrame, columns: list[str], label: str, seed: int,
-                          prior_weight: float = 1.0, buckets: int = 256,
-                          order_cols: list[str] | None = None) -> DataFrame:
+def ordered_target_encode(df: DataFrame, columns: list[str], label: str, seed: int, row_id: str,
+                          prior_weight: float = 1.0, buckets: int = 256) -> tuple[DataFrame, DataFrame]:
     """Ordered target statistics for categorical columns.
 
-    Rows are put in a random order given by a seeded hash of ``order_cols`` (default: all
-    columns).  Each row's value of column c becomes
-    ``(sum of labels of earlier rows with the same value + a * prior) / (count of those + a)``,
-    where the prior is the mean label, so a row never sees its own label.  ``<c>__full`` holds
-    the statistic over all rows with that value, used for scoring new rows.
+    Rows are put in a random order given by a seeded hash of ``row_id``.  Each row's value
+    of column c becomes ``(sum of labels of earlier rows with the same value + a * prior) /
+    (count of those + a)``, with the mean label as prior, so a row never sees its own label.
 
-    Skew: one category may hold a large share of the rows.  The order is cut into hash
-    buckets; per (value, bucket) totals come from a partially aggregated group-by, prefix
-    sums run over those small totals, and the running sum inside a bucket uses a window
-    partitioned by (value, bucket), so no task holds a whole hot category.
+    Returns ``(encoded, statistics)``: ``encoded`` holds ``row_id`` and one double column per
+    categorical column; ``statistics`` holds (column_name, value, stat) over all rows, for
+    scoring new rows with :func:`apply_target_statistics`.
+
+    All columns are handled at once in long form (row, column, value text), so the plan has
+    a fixed size.  Skew: one category may hold a large share of the rows.  The order is cut
+    into hash buckets; per (column, value, bucket) totals come from a partially aggregated
+    group-by, prefix sums run over those small totals, and the running sum inside a bucket
+    uses a window partitioned by (column, value, bucket), so no task holds a whole hot
+    category.
     """
-    order_cols = order_cols or df.columns
-    h = F.xxhash64(F.lit(int(seed)), *[F.col(f"`{c}`") for c in order_cols])
-    # 63-bit non-negative order key; its residue picks the bucket.
-    base = (df.withColumn("__ord", F.shiftrightunsigned(h, 1))
-              .withColumn("__bucket", (F.col("__ord") % F.lit(buckets)).cast("int")))
+    h = F.xxhash64(F.lit(int(seed)), F.col(row_id))
+    base = df.select(F.col(row_id), F.col(label).cast("double").alias("__y"),
+                     F.shiftrightunsigned(h, 1).alias("__ord"),
+                     *[F.col(f"`{c}`").cast("string").alias(c) for c in columns])
+    base = base.withColumn("__bucket", (F.col("__ord") % F.lit(buckets)).cast("int"))
     # The prior is one number, fitted once and used as a literal.
-    prior_value = base.agg(F.avg(label).alias("__prior")).first()["__prior"]
-    out = base
-    prior_lit = F.lit(float(prior_value if prior_value is not None else 0.0))
-    y = F.col(label)
+    prior_value = base.agg(F.avg("__y")).first()[0]
+    prior = F.lit(float(prior_value if prior_value is not None else 0.0))
+    a = F.lit(float(prior_weight))
+    long = base.unpivot([row_id, "__y", "__ord", "__bucket"], columns, "column_name", "value")
+    totals = (long.groupBy("column_name", "value", "__bucket")
+              .agg(F.sum("__y").alias("__bs"), F.count("__y").alias("__bc")))
+    group = Window.partitionBy("column_name", "value")
+    earlier = group.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    totals = (totals.withColumn("__ps", F.coalesce(F.sum("__bs").over(earlier), F.lit(0.0)))
+              .withColumn("__pc", F.coalesce(F.sum("__bc").over(earlier), F.lit(0))))
+    lookup = totals.select(F.col("column_name").alias("__tc"), F.col("value").alias("__tv"),
+                           F.col("__bucket").alias("__tb"), "__ps", "__pc")
+    cond = ((long["column_name"] == lookup["__tc"]) & long["value"].eqNullSafe(lookup["__tv"])
+            & (long["__bucket"] == lookup["__tb"]))
+    # The random order is (bucket, key): earlier buckets first, then earlier keys.
+    running = Window.partitionBy("column_name", "value", "__bucket").orderBy("__ord") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    stat = (long.join(lookup, cond, "left")
+            .withColumn("__rs", F.coalesce(F.sum("__y").over(running), F.lit(0.0)))
+            .withColumn("__rc", F.coalesce(F.count("__y").over(running), F.lit(0)))
+            .withColumn("__stat", (F.col("__ps") + F.col("__rs") + a * prior)
+                        / (F.col("__pc") + F.col("__rc") + a)))
+    encoded = stat.groupBy(row_id).agg(*[
+        F.max(F.when(F.col("column_name") == F.lit(c), F.col("__stat"))).alias(c) for c in columns])
+    full = (totals.groupBy("column_name", "value")
+            .agg(((F.sum("__bs") + a * prior) / (F.sum("__bc") + a)).alias("stat")))
+    return encoded, full.withColumn("prior", prior)
+
+
+def apply_target_statistics(df: DataFrame, statistics: DataFrame, columns: list[str],
+                            out_names: dict[str, str] | None = None) -> DataFrame:
+    """Replace categorical columns by their full-data statistic; unseen values get the prior.
+
+    The statistics table has one row per (column, value), so adaptive execution
+    broadcasts each slice when it is small.
+    """
+    out_names = out_names or {c: c for c in columns}
+    prior_row = statistics.select("prior").limit(1).collect()
+    prior = float(prior_row[0]["prior"]) if prior_row else 0.0
+    out = df
     for c in columns:
-        totals = (base.groupBy(c, "__bucket")
-                  .agg(F.sum(y).alias("__bs"), F.count(y).alias("__bc")))
-        wb = Window.partitionBy(c).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-        totals = (totals.withColumn("__ps", F.coalesce(F.sum("__bs").over(wb), F.lit(0.0)))
-                  .withColumn("__pc", F.coalesce(F.sum("__bc").over(wb), F.lit(0)))
-                  .withColumn("__fs", F.sum("__bs").over(Window.partitionBy(c)))
-                  .withColumn("__fc", F.sum("__bc").over(Window.partitionBy(c))))
-        # The random order is (bucket, key): earlier buckets come first, then earlier keys.
-        wr = Window.partitionBy(c, "__bucket").orderBy("__ord").rowsBetween(Window.unboundedPreceding, -1)
-        # Null categories join as their own group, as they count as one value.
-        out = out.join(totals.select(c, "__bucket", "__ps", "__pc", "__fs", "__fc"),
-                       out[c].eqNullSafe(totals[c]) & (out["__bucket"] == totals["__bucket"]), "left") \
-            .drop(totals[c]).drop(totals["__bucket"])
-        out = (out.withColumn("__rs", F.coalesce(F.sum(y).over(wr), F.lit(0.0)))
-                  .withColumn("__rc", F.coalesce(F.count(y).over(wr), F.lit(0))))
-        a = F.lit(float(prior_weight))
-        out = out.withColumn(f"{c}__full", (F.coalesce(F.col("__fs"), F.lit(0.0)) + a * prior_lit)
-                             / (F.coalesce(F.col("__fc"), F.lit(0)) + a))
-        out = out.withColumn(c, (F.col("__ps") + F.col("__rs") + a * prior_lit)
-                             / (F.col("__pc") + F.col("__rc") + a))
-        out = out.drop("__ps", "__pc", "__fs", "__fc", "__rs", "__rc")
-    return out.drop("__ord", "__bucket")
+        lookup = statistics.where(F.col("column_name") == F.lit(c)).select(
+            F.col("value").alias("__v"), F.col("stat").alias("__s"))
+        out = (out.withColumn("__k", F.col(f"`{c}`").cast("string"))
+               .join(lookup, F.col("__k").eqNullSafe(F.col("__v")), "left")
+               .withColumn(out_names[c], F.coalesce(F.col("__s"), F.lit(prior)))
+               .drop("__k", "__v", "__s"))
+    return out
 
 
 def target_statistics(df: DataFrame, column: str, label: str, prior: float,

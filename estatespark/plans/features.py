@@ -76,7 +76,8 @@ def region_feature_columns(snapshots: DataFrame) -> list[str]:
     return kept + REGION_DERIVED + [SALE_YEAR]
 
 
-def region_stats_features(sales: DataFrame, snapshots: DataFrame, band: bool = True) -> DataFrame:
+def region_stats_features(sales: DataFrame, snapshots: DataFrame, band: bool = True,
+                          drop: bool = True) -> DataFrame:
     """Training rows of the region-statistics recipe.
 
     parcelid, transactiondate, logerror, then the features: kept attributes, derived
@@ -87,7 +88,7 @@ def region_stats_features(sales: DataFrame, snapshots: DataFrame, band: bool = T
     joined = sales.select(KEY, SALE_DATE, LABEL, SALE_YEAR).join(feats, [KEY, SALE_YEAR], "left")
     if band:
         joined = filter_label_band(joined)
-    cols = region_feature_columns(snapshots)
+    cols = region_feature_columns(snapshots) if drop else attribute_columns(snapshots) + REGION_DERIVED + [SALE_YEAR]
     return joined.select(KEY, SALE_DATE, LABEL, *[F.col(f"`{c}`") for c in cols])
 
 

@@ -1,0 +1,124 @@
+"""Hyperparameter sweeps of the level-wise model by five-fold cross-validated error.
+
+Every candidate of a sweep is fitted on all five folds as members of one joint fit, with
+early stopping per candidate on its mean holdout error.  Two-parameter sweeps pair their
+lists position by position.  The staged search runs the four sweeps in order, each
+starting from the winners before it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from estatespark.learn.params import TUNING_START, BoostParams
+from estatespark.plans import models
+from estatespark.session import new_run_dir
+
+# Learning rates tried by the rate sweep.
+RATES = [0.2, 0.1, 0.05, 0.025, 0.005, 0.0025]
+# Depths and minimum child weights, paired by position (the extra depth 9 has no partner).
+DEPTHS = [5, 6, 7, 8, 9]
+CHILD_WEIGHTS = [1, 2, 3, 4]
+# Equal row and column sampling fractions.
+SAMPLING = [0.1, 0.2, 0.4, 0.6, 0.8, 1.0]
+# L1 and L2 leaf penalties, paired by position.
+ALPHAS = [0.0, 0.4, 0.8, 1.2, 1.6, 2.0, 2.4, 2.8]
+LAMBDAS = [2.0, 4.0, 6.0, 8.0, 10.0, 12.0, 14.0, 16.0]
+
+
+def rate_candidates(p: BoostParams) -> list[BoostParams]:
+    return [p.with_(eta=e) for e in RATES]
+
+
+def shape_candidates(p: BoostParams) -> list[BoostParams]:
+    return [p.with_(max_depth=d, min_child_weight=float(w)) for d, w in zip(DEPTHS, CHILD_WEIGHTS)]
+
+
+def sampling_candidates(p: BoostParams) -> list[BoostParams]:
+    return [p.with_(subsample=s, colsample=s) for s in SAMPLING]
+
+
+def penalty_candidates(p: BoostParams) -> list[BoostParams]:
+    return [p.with_(alpha=a, lam=l) for a, l in zip(ALPHAS, LAMBDAS)]
+
+
+def best_candidate(scores: list[tuple[float, int]]) -> int:
+    """Index of the lowest error; the earliest candidate wins a tie."""
+    best = 0
+    for i, (mae, _r) in enumerate(scores):
+        if mae < scores[best][0]:
+            best = i
+    return best
+
+
+def sweep(spark: SparkSession, rows, names, candidates: list[BoostParams]):
+    """Per candidate (lowest mean holdout MAE, its round), and the chosen index."""
+    per_round = models.cv_curves(spark, rows, names, candidates).collect()
+    scores = []
+    for c in range(len(candidates)):
+        mine = sorted((r["valid_mae_mean"], r["round"]) for r in per_round if r["candidate"] == c)
+        scores.append(mine[0] if mine else (float("inf"), 0))
+    return scores, best_candidate(scores)
+
+
+def _report(spark, candidates, scores, chosen, columns: list[tuple[str, str, callable]]):
+    rows = []
+    for i, (p, (mae, rnd)) in enumerate(zip(candidates, scores)):
+        rows.append(tuple([i + 1] + [get(p) for _n, _t, get in columns] + [int(rnd), float(mae), i == chosen]))
+    schema = ", ".join(["candidate int"] + [f"{n} {t}" for n, t, _g in columns]
+                       + ["best_round int", "cv_mae double", "chosen boolean"])
+    return spark.createDataFrame(rows, schema)
+
+
+def _run(spark, root, make, columns, start: BoostParams = TUNING_START) -> DataFrame:
+    rows, names = models.region_training(spark, root)
+    candidates = make(start)
+    scores, chosen = sweep(spark, rows, names, candidates)
+    return _report(spark, candidates, scores, chosen, columns)
+
+
+def tune_rate(spark: SparkSession, root: str) -> DataFrame:
+    return _run(spark, root, rate_candidates, [("eta", "double", lambda p: p.eta)])
+
+
+def tune_tree_shape(spark: SparkSession, root: str) -> DataFrame:
+    return _run(spark, root, shape_candidates, [("max_depth", "int", lambda p: p.max_depth),
+                                                 ("min_child_weight", "double", lambda p: float(p.min_child_weight))])
+
+
+def tune_sampling(spark: SparkSession, root: str) -> DataFrame:
+    return _run(spark, root, sampling_candidates, [("subsample", "double", lambda p: p.subsample),
+                                                    ("colsample", "double", lambda p: p.colsample)])
+
+
+def tune_penalties(spark: SparkSession, root: str) -> DataFrame:
+    return _run(spark, root, penalty_candidates, [("alpha", "double", lambda p: p.alpha),
+                                                   ("lambda", "double", lambda p: p.lam)])
+
+
+STAGES = [("rate", rate_candidates), ("tree_shape", shape_candidates),
+          ("sampling", sampling_candidates), ("penalties", penalty_candidates)]
+
+
+def tune_staged(spark: SparkSession, root: str) -> DataFrame:
+    """The four sweeps in order; writes a trials table of every candidate's settings and score."""
+    rows, names = models.region_training(spark, root)
+    rows = rows.cache()
+    current = TUNING_START
+    stages, trials = [], []
+    for s, (name, make) in enumerate(STAGES, start=1):
+        candidates = make(current)
+        scores, chosen = sweep(spark, rows, names, candidates)
+        for i, (p, (mae, rnd)) in enumerate(zip(candidates, scores)):
+            trials.append((s, name, i + 1, p.eta, p.max_depth, float(p.min_child_weight), p.subsample,
+                           p.colsample, p.alpha, p.lam, float(mae), int(rnd), i == chosen))
+        current = candidates[chosen]
+        mae, rnd = scores[chosen]
+        stages.append((s, name, current.eta, current.max_depth, float(current.min_child_weight),
+                       current.subsample, current.colsample, current.alpha, current.lam, float(mae), int(rnd)))
+    settings = ("eta double, max_depth int, min_child_weight double, subsample double, colsample double, "
+                "alpha double, lambda double, cv_mae double, best_round int")
+    trial_frame = spark.createDataFrame(trials, f"stage int, name string, candidate int, {settings}, chosen boolean")
+    trial_frame.write.mode("errorifexists").parquet(new_run_dir(spark, "trials"))
+    rows.unpersist()
+    return spark.createDataFrame(stages, f"stage int, name string, {settings}")
