@@ -1,0 +1,157 @@
+"""The boosted-tree learner: a hand-worked stump, growth limits, sampling, ensembles, quality."""
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from estatespark.learn import boosting
+from estatespark.learn.boosting import MemberSpec, predict_member
+from estatespark.learn.growth import Reducer, train_members
+from estatespark.learn.params import BoostParams
+
+
+def fit_numpy(X, y, params, fold=None, valid_fold=-99, base=None, edges=None, patience=None):
+    edges = edges or [np.unique(X[~np.isnan(X[:, j]), j])[:-1] for j in range(X.shape[1])]
+    fold = np.zeros(len(y), dtype=np.int64) if fold is None else fold
+    keys = np.arange(len(y), dtype=np.uint64) * np.uint64(2654435761)
+    spec = {"params": params, "valid_fold": valid_fold, "features": list(range(X.shape[1])),
+            "base": float(np.nanmean(y)) if base is None else base}
+    members, curves, best = train_members(X, y, fold, keys, edges, [spec], params.rounds, Reducer(None),
+                                          patience=patience)
+    return members[0], curves, best
+
+
+def test_one_stump_with_penalties():
+    X = np.array([[1.0], [2.0], [3.0], [4.0]])
+    y = np.array([0.0, 0.0, 1.0, 1.0])
+    p = BoostParams(rounds=1, eta=1.0, max_depth=1, alpha=0.2, lam=2.0, min_child_weight=0)
+    m, _c, _b = fit_numpy(X, y, p)
+    tree = m.trees[0]
+    assert tree["feature"][0] == 0 and tree["threshold"][0] == 2.0
+    pred = predict_member({"base": m.base, "trees": m.trees}, X)
+    np.testing.assert_allclose(pred, [0.3, 0.3, 0.7, 0.7])
+
+
+def test_missing_values_take_the_learned_side():
+    X = np.array([[1.0], [2.0], [np.nan], [np.nan], [5.0], [6.0]])
+    y = np.array([0.0, 0.0, 1.0, 1.0, 1.0, 1.0])
+    m, _c, _b = fit_numpy(X, y, BoostParams(rounds=1, eta=1.0, max_depth=1, lam=0.0, min_child_weight=0))
+    pred = predict_member({"base": m.base, "trees": m.trees}, X)
+    np.testing.assert_allclose(pred, [0, 0, 1, 1, 1, 1], atol=1e-12)
+
+
+def planted(n=600, seed=0):
+    rng = np.random.default_rng(seed)
+    X = rng.normal(size=(n, 5))
+    X[rng.random((n, 5)) < 0.2] = np.nan
+    y = np.where(np.nan_to_num(X[:, 0]) > 0, 0.1, -0.1) + 0.05 * np.nan_to_num(X[:, 1]) + rng.normal(0, 0.02, n)
+    return X, y
+
+
+def test_depth_and_leaf_caps():
+    X, y = planted()
+    m, _c, _b = fit_numpy(X, y, BoostParams(rounds=3, eta=0.3, max_depth=3))
+    for tree in m.trees:
+        assert (tree["feature"] >= 0).sum() <= 7
+    m, _c, _b = fit_numpy(X, y, BoostParams(rounds=3, eta=0.3, max_depth=100, max_leaves=5,
+                                            min_child_weight=5, lam=0.0))
+    for tree in m.trees:
+        assert (tree["feature"] < 0).sum() <= 5 and (tree["feature"] >= 0).sum() == 4
+
+
+def test_best_first_matches_one_split_at_a_time():
+    """The batched best-first growth gives the tree that splits the best leaf one at a time."""
+    X, y = planted(400, 3)
+    p = BoostParams(rounds=1, eta=1.0, max_depth=100, max_leaves=6, min_child_weight=3, lam=0.0)
+    m, _c, _b = fit_numpy(X, y, p)
+    pred = predict_member({"base": m.base, "trees": m.trees}, X)
+    # greedy reference: expand the leaf with the largest gain, one split per step
+    from estatespark.learn.growth import bin_matrix, best_split
+    edges = [np.unique(X[~np.isnan(X[:, j]), j])[:-1] for j in range(X.shape[1])]
+    bins = bin_matrix(X, edges)
+    nb = max(len(e) for e in edges) + 2
+    g = np.full(len(y), y.mean()) - y
+    leaves = [np.arange(len(y))]
+
+    def hist(rows):
+        out = np.zeros((2, X.shape[1], nb))
+        for j in range(X.shape[1]):
+            out[0, j] = np.bincount(bins[rows, j], weights=g[rows], minlength=nb)
+            out[1, j] = np.bincount(bins[rows, j], minlength=nb)
+        return out
+
+    allowed = np.ones(X.shape[1], dtype=bool)
+    for _ in range(5):
+        cands = [(best_split(hist(r), allowed, 0.0, 0.0, 3), i) for i, r in enumerate(leaves)]
+        cands = [(s, i) for s, i in cands if s is not None]
+        s, i = max(cands, key=lambda c: (c[0].gain, -c[1]))
+        rows = leaves.pop(i)
+        x = bins[rows, s.feature].astype(int)
+        go_left = np.where(x == 0, s.missing_left, x <= s.bin)
+        leaves += [rows[go_left], rows[~go_left]]
+    ref = np.empty(len(y))
+    for r in leaves:
+        ref[r] = y.mean() - g[r].sum() / len(r)
+    np.testing.assert_allclose(np.sort(pred), np.sort(ref), atol=1e-9)
+
+
+def test_row_sampling_is_seeded():
+    X, y = planted()
+    p = BoostParams(rounds=5, eta=0.3, max_depth=3, subsample=0.5, colsample=0.6, seed=3)
+    a, _c, _b = fit_numpy(X, y, p)
+    b, _c, _b = fit_numpy(X, y, p)
+    c, _c, _b = fit_numpy(X, y, p.with_(seed=4))
+    pa = predict_member({"base": a.base, "trees": a.trees}, X)
+    pb = predict_member({"base": b.base, "trees": b.trees}, X)
+    pc = predict_member({"base": c.base, "trees": c.trees}, X)
+    np.testing.assert_array_equal(pa, pb)
+    assert not np.allclose(pa, pc)
+
+
+def test_early_stopping_patience():
+    X, y = planted(800, 5)
+    fold = (np.arange(len(y)) % 5 == 0).astype(np.int64)
+    p = BoostParams(rounds=400, eta=0.5, max_depth=6, min_child_weight=1)
+    m, curves, best = fit_numpy(X, y, p, fold=fold, valid_fold=1, patience=10)
+    valid = [v for _m, _r, _t, v in curves]
+    assert len(valid) == min(400, best[0] + 10)
+    assert min(valid) == valid[best[0] - 1]
+
+
+@pytest.fixture(scope="module")
+def planted_frame(spark):
+    X, y = planted(1500, 11)
+    rows = [tuple(None if np.isnan(v) else float(v) for v in x) + (float(t), i) for i, (x, t) in enumerate(zip(X, y))]
+    return spark.createDataFrame(rows, "a double, b double, c double, d double, e double, y double, id long")
+
+
+def test_spark_fit_beats_median_on_holdout(spark, planted_frame):
+    df = planted_frame.withColumn("fold", (F.col("id") % 10 == 0).cast("int"))
+    feats = ["a", "b", "c", "d", "e"]
+    model = boosting.fit(df, feats, "y", [MemberSpec(BoostParams(rounds=60, eta=0.1, max_depth=4), valid_fold=1)],
+                         fold_col="fold", key_cols=["id"])
+    scored = model.predict(df.where("fold = 1"))
+    mae = boosting.mean_absolute_error(scored, "y", "prediction")
+    med = df.where("fold = 0").agg(F.median("y")).first()[0]
+    base = boosting.mean_absolute_error(df.where("fold = 1").withColumn("m", F.lit(med)), "y", "m")
+    assert mae < 0.5 * base
+
+
+def test_ensemble_is_mean_of_members_and_partition_free(spark, planted_frame):
+    feats = ["a", "b", "c", "d", "e"]
+    df = planted_frame.withColumn("fold", (F.col("id") % 3).cast("int"))
+    specs = [MemberSpec(BoostParams(rounds=10, eta=0.2, max_depth=3, subsample=0.8), valid_fold=k) for k in range(3)]
+    one = boosting.fit(df, feats, "y", specs, fold_col="fold", key_cols=["id"], tasks=1)
+    two = boosting.fit(df.repartition(5), feats, "y", specs, fold_col="fold", key_cols=["id"], tasks=3)
+    a = one.predict(df, as_members="members").select("id", "prediction", "members").orderBy("id").collect()
+    b = two.predict(df, as_members="members").select("id", "prediction").orderBy("id").collect()
+    for ra, rb in zip(a, b):
+        assert abs(ra["prediction"] - float(np.mean(ra["members"]))) < 1e-9
+        assert abs(ra["prediction"] - rb["prediction"]) < 1e-9
+
+
+def test_absolute_loss_starts_from_median(spark, planted_frame):
+    model = boosting.fit(planted_frame, ["a"], "y", [MemberSpec(BoostParams(rounds=1, eta=0.0, loss="absolute"))],
+                         key_cols=["id"])
+    med = planted_frame.agg(F.median("y")).first()[0]
+    assert abs(model.members[0]["base"] - med) < 1e-12
