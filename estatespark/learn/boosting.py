@@ -23,6 +23,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -177,7 +178,8 @@ def fit(df: DataFrame, features: list[str], label: str, specs: list[MemberSpec],
     """
     spark = df.sparkSession
     ship_package(spark)
-    labelled = df.where(F.col(label).isNotNull())
+    # The training rows feed four passes (cut points, base scores, size, training): keep them.
+    labelled = df.where(F.col(label).isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
     edges = quantile_edges(labelled, features, max_bins)
     bases = base_scores(labelled, label, fold_col, specs)
     key_cols = key_cols or df.columns
@@ -226,6 +228,7 @@ def fit(df: DataFrame, features: list[str], label: str, specs: list[MemberSpec],
 
     blob = (prepared.repartition(tasks).mapInArrow(train, "model binary", barrier=True)
             .collect()[0]["model"])
+    labelled.unpersist()
     payload = np.load(io.BytesIO(blob), allow_pickle=True).item()
     members = [{"base": b, "trees": trees} for b, trees in zip(payload["bases"], payload["trees"])]
     return BoostedModel(features, members, payload["curves"], payload["best"])

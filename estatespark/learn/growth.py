@@ -103,17 +103,19 @@ def best_splits(hists: np.ndarray, allowed: np.ndarray, alpha: float, lam: float
 
     def score(g, h):
         t = shrink(g)
-        den = h + lam
-        return np.divide(t * t, den, out=np.zeros_like(t), where=den > 0)
+        return t * t / (h + lam)
 
-    parent = score(gt, ht)[:, None, None]
-    gtb, htb = gt[:, None, None], ht[:, None, None]
     stacked = np.empty(cg.shape + (2,))
-    for side, (gl, hl) in enumerate(((cg + g0, ch + h0), (cg, ch))):
-        hr = htb - hl
-        gain = score(gl, hl) + score(gtb - gl, hr) - parent
-        ok = (hl >= min_child_weight) & (hr >= min_child_weight) & (hl > 0) & (hr > 0) & allowed[None, :, None]
-        stacked[..., side] = np.where(ok, gain, -np.inf)
+    mask = allowed[:, :, None] if allowed.ndim == 2 else allowed[None, :, None]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        parent = score(gt, ht)[:, None, None]
+        gtb, htb = gt[:, None, None], ht[:, None, None]
+        for side, (gl, hl) in enumerate(((cg + g0, ch + h0), (cg, ch))):
+            hr = htb - hl
+            gain = score(gl, hl) + score(gtb - gl, hr) - parent
+            # empty children (zero rows) fail the count test, so their 0/0 never wins
+            ok = (hl >= min_child_weight) & (hr >= min_child_weight) & (hl > 0.5) & (hr > 0.5) & mask
+            stacked[..., side] = np.where(ok, gain, -np.inf)
     flat = stacked.reshape(k, -1)
     pick = np.argmax(flat, axis=1)
     out: list[Split | None] = []
@@ -187,6 +189,9 @@ class Member:
         self.trees: list[dict] = []
         self.active = True
         self.pred = None
+        self._period = None
+        self._sample = None
+        self.bins = None
 
     # ------------------------------------------------------------ per-round set-up
     def start_round(self, r: int, y: np.ndarray, n_features: int):
@@ -199,7 +204,10 @@ class Member:
         use = self.train_mask
         if p.subsample < 1.0:
             period = r // max(1, p.bagging_freq)
-            use = use & (unit_draw(self.keys, p.seed, self.index, period) < p.subsample)
+            if period != self._period:
+                self._period = period
+                self._sample = unit_draw(self.keys, p.seed, self.index, period) < p.subsample
+            use = use & self._sample
         self.use = use
         rng = np.random.default_rng([p.seed + 7919, self.index, r])
         k = max(1, int(p.colsample * n_features)) if p.colsample < 1.0 else n_features
@@ -218,20 +226,22 @@ class Member:
         F = len(self.feature_idx)
         if not self.pending:
             return np.zeros((0, 2, F, n_bins))
+        if self.bins is None:
+            self.bins = np.ascontiguousarray(bins[:, self.feature_idx])
         slot = np.full(self.tree.size, -1, dtype=np.int64)
         slot[self.pending] = np.arange(len(self.pending))
-        rows = np.nonzero(self.use)[0]
-        s = slot[self.node[rows]]
-        keep = s >= 0
-        rows, s = rows[keep], s[keep]
-        nb = bins[rows][:, self.feature_idx].astype(np.int64)
-        flat = ((s[:, None] * F + np.arange(F)[None, :]) * n_bins + nb).ravel()
+        s_all = slot[self.node]
+        rows = np.nonzero(self.use & (s_all >= 0))[0]
+        s = s_all[rows]
+        flat = ((s[:, None] * F + np.arange(F)[None, :]) * n_bins + self.bins[rows]).ravel()
         size = len(self.pending) * F * n_bins
         G = np.bincount(flat, weights=np.repeat(self.grad[rows], F), minlength=size)
-        H = np.bincount(flat, weights=np.repeat(self.hess[rows], F), minlength=size)
+        # unit hessians under both losses: the hessian sum is a row count
+        H = np.bincount(flat, minlength=size).astype(np.float64)
         return np.stack([G.reshape(len(self.pending), F, n_bins), H.reshape(len(self.pending), F, n_bins)], axis=1)
 
-    def receive(self, hists: np.ndarray):
+    def receive(self, hists: np.ndarray) -> list[int]:
+        """Store this pass's histograms; return the new nodes whose best split is needed."""
         t, p = self.tree, self.p
         for i, n in enumerate(self.pending):
             t.hist[n] = hists[i]
@@ -240,18 +250,15 @@ class Member:
         new_nodes = list(self.pending) + [c for c, _, _ in self.derive]
         if 0 in self.pending:
             t.g[0], t.h[0] = float(hists[0][0][0].sum()), float(hists[0][1][0].sum())
-        open_nodes = [n for n in new_nodes if t.depth[n] < p.max_depth]
-        for n in new_nodes:
-            t.split[n] = None
-        if open_nodes:
-            found = best_splits(np.stack([t.hist[n] for n in open_nodes]), self.allowed,
-                                p.alpha, p.lam, p.min_child_weight)
-            for n, sp in zip(open_nodes, found):
-                t.split[n] = sp
-        # parents' histograms are no longer needed
         for _c, _s, parent in self.derive:
             t.hist.pop(parent, None)
         self.pending, self.derive = [], []
+        for n in new_nodes:
+            t.split[n] = None
+        return [n for n in new_nodes if t.depth[n] < p.max_depth]
+
+    def penalty_key(self):
+        return (self.p.alpha, self.p.lam, self.p.min_child_weight)
 
     # ------------------------------------------------------------ expansion
     def expand(self, nodes: list[int], bins: np.ndarray):
@@ -416,10 +423,26 @@ def train_members(X, y, fold, keys, edges, specs, rounds, reducer, patience=None
             if sum(sizes):
                 total = reducer.sum(np.concatenate(parts, axis=0))
                 at = 0
+                wanted = []
                 for m, k in zip(live, sizes):
                     if k or m.derive:
-                        m.receive(total[at: at + k])
+                        wanted.append((m, m.receive(total[at: at + k])))
                     at += k
+                # one vectorised split search per penalty setting, over all members' nodes
+                by_key: dict = {}
+                for m, nodes in wanted:
+                    by_key.setdefault(m.penalty_key(), []).append((m, nodes))
+                for (alpha, lam, mcw), group in by_key.items():
+                    hs = [m.tree.hist[n] for m, nodes in group for n in nodes]
+                    masks = [m.allowed for m, nodes in group for n in nodes]
+                    if not hs:
+                        continue
+                    found = best_splits(np.stack(hs), np.stack(masks), alpha, lam, mcw)
+                    i = 0
+                    for m, nodes in group:
+                        for n in nodes:
+                            m.tree.split[n] = found[i]
+                            i += 1
             for m in live:
                 m.plan_pass(bins)
             if not any(m.growing for m in live):

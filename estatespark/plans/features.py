@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -173,6 +174,7 @@ class FeatureChoice:
 def choose_profiled_features(table: DataFrame, sparse_threshold: float = 0.98,
                              max_category_values: int = 1000) -> FeatureChoice:
     """Profile the training table and pick its features (fit step; the profile is small)."""
+    table = table.persist(StorageLevel.MEMORY_AND_DISK)
     sparse = {r["column_name"]: r["null_fraction"] for r in sparse_columns(table, sparse_threshold).collect()}
     constant = {r["column_name"]: r["value"] for r in constant_columns(table).collect()}
     candidates = [KEY, LABEL, *DATE_PARTS] + [c for c in table.columns
@@ -182,6 +184,7 @@ def choose_profiled_features(table: DataFrame, sparse_threshold: float = 0.98,
     verdict = {r["column_name"]: (r["distinct_values"], r["is_categorical"])
                for r in detect_categoricals(table, features, max_category_values).collect()}
     categorical = [c for c in features if verdict.get(c, (0, False))[1]]
+    table.unpersist()
     return FeatureChoice(features, categorical, sparse, constant, {c: verdict[c][0] for c in verdict})
 
 

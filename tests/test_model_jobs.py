@@ -92,8 +92,10 @@ def recipe_laws(spark, root, wide, equal_groups):
         for c in group[1:]:
             assert wide.where(~F.col(f"`{group[0]}`").eqNullSafe(F.col(f"`{c}`"))).count() == 0
     sales = inputs.sales(spark, root).where(F.col("logerror").isNotNull() & (F.abs("logerror") < 0.4))
-    on_roster = sales.join(roster.select(F.col("parcelid").alias("ParcelId")), F.col("parcelid") == F.col("ParcelId"))
-    joined = on_roster.join(wide, "ParcelId").withColumn(
+    # ParcelId and parcelid are one name to Spark, so the output key is renamed first.
+    keyed = wide.withColumnRenamed("ParcelId", "__pid")
+    on_roster = sales.join(roster.select(F.col("parcelid").alias("__pid")), F.col("parcelid") == F.col("__pid"))
+    joined = on_roster.drop("__pid").join(keyed, F.col("parcelid") == F.col("__pid")).withColumn(
         "p", F.when(F.col("year") == 2016, F.col("`201610`")).otherwise(F.col("`201710`")))
     med = joined.agg(F.median("logerror")).first()[0]
     mae = joined.agg(F.avg(F.abs(F.col("logerror") - F.col("p")))).first()[0]
