@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from estatespark.columns import (KEY, LABEL, NAMED_TAX_COLUMNS, OUTPUT_KEY, RECORDED_AT,
                                  SALE_DATE, SALE_YEAR, SNAPSHOT_YEAR, attribute_columns,
-                                 double_columns, string_columns)
+                                 double_columns)
 from estatespark.functions.dates import date_part_columns
 from estatespark.functions.scalars import narrow_types as narrow
 from estatespark.operators import aggregates, clean, profile
@@ -252,7 +252,3 @@ def month_effect_features(spark: SparkSession, root: str) -> DataFrame:
 def month_effect_scoring_frame(spark: SparkSession, root: str) -> DataFrame:
     return feat.month_effect_scoring_frame(inputs.sales_attributes(spark, root),
                                            inputs.roster_attributes(spark, root), inputs.sales(spark, root))
-
-
-def text_columns(df: DataFrame) -> list[str]:
-    return string_columns(df)

@@ -65,7 +65,7 @@ def test_best_first_matches_one_split_at_a_time():
     p = BoostParams(rounds=1, eta=1.0, max_depth=100, max_leaves=6, min_child_weight=3, lam=0.0)
     m, _c, _b = fit_numpy(X, y, p)
     pred = predict_member({"base": m.base, "trees": m.trees}, X)
-    # greedy reference: expand the leaf with the largest gain, one split per step
+    # plain greedy growth: expand the leaf with the largest gain, one split per step
     from estatespark.learn.growth import bin_matrix, best_split
     edges = [np.unique(X[~np.isnan(X[:, j]), j])[:-1] for j in range(X.shape[1])]
     bins = bin_matrix(X, edges)
