@@ -35,14 +35,29 @@ def code_book(df: DataFrame, columns: list[str], group_by: list[str] | None = No
     return distinct.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
 
 
+# Code books up to this many entries are applied as literal map lookups (a projection);
+# larger ones are joined.
+LITERAL_BOOK_LIMIT = 50_000
+
+
 def apply_code_book(df: DataFrame, book: DataFrame, columns: list[str],
-                    group_by: list[str] | None = None, null_text: str | None = None) -> DataFrame:
+                    group_by: list[str] | None = None, null_text: str | None = None,
+                    literal_limit: int = LITERAL_BOOK_LIMIT) -> DataFrame:
     """Replace each text column by its code (int), matching on group keys and value.
 
-    Each code book slice is small (one row per distinct value), so adaptive execution
-    broadcasts it; a large vocabulary falls back to a shuffled join.
+    A code book is a fitted summary (one row per distinct value).  When it has at most
+    ``literal_limit`` entries it is collected once and applied as map lookups inside a
+    single projection: no join, no rescan of the book's source per column.  A larger book
+    is checkpointed once and joined per column (broadcast by adaptive execution when small
+    enough, shuffled otherwise).
     """
     group_by = group_by or []
+    head = book.select("column_name", *group_by, "value", "code").limit(literal_limit + 1).collect()
+    if len(head) <= literal_limit:
+        return _apply_literal_book(df, head, columns, group_by, null_text)
+    from estatespark.session import checkpoint_root
+    checkpoint_root(df.sparkSession)
+    book = book.checkpoint()
     out = df
     for c in columns:
         lookup = (book.where(F.col("column_name") == F.lit(c))
@@ -54,6 +69,32 @@ def apply_code_book(df: DataFrame, book: DataFrame, columns: list[str],
     return out.select(*df.columns)
 
 
+def _apply_literal_book(df: DataFrame, rows, columns, group_by, null_text) -> DataFrame:
+    books: dict = {}
+    for r in rows:
+        books.setdefault((r["column_name"], tuple(r[g] for g in group_by)), {})[r["value"]] = r["code"]
+    replaced = {}
+    for c in columns:
+        key = F.coalesce(F.col(c), F.lit(null_text)) if null_text is not None else F.col(c)
+        expr = None
+        for (name, groups), mapping in books.items():
+            if name != c:
+                continue
+            lookup = F.try_element_at(
+                F.map_from_arrays(F.array(*[F.lit(v) for v in mapping]),
+                                  F.array(*[F.lit(int(k)) for k in mapping.values()])), key)
+            if not group_by:
+                expr = lookup
+                continue
+            cond = None
+            for g, v in zip(group_by, groups):
+                part = F.col(g) == F.lit(v)
+                cond = part if cond is None else cond & part
+            expr = F.when(cond, lookup) if expr is None else expr.when(cond, lookup)
+        replaced[c] = (expr if expr is not None else F.lit(None)).cast("int")
+    return df.withColumns(replaced).select(*df.columns)
+
+
 def ordered_target_encode(df: DataFrame, columns: list[str], label: str, seed: int, row_id: str,
                           prior_weight: float = 1.0, buckets: int = 256) -> tuple[DataFrame, DataFrame]:
     """Ordered target statistics for categorical columns.
