@@ -86,9 +86,11 @@ def best_splits(hists: np.ndarray, allowed: np.ndarray, alpha: float, lam: float
                 min_child_weight: float) -> list[Split | None]:
     """Best split of each node from its (2, F, B) histogram; bin 0 holds missing values.
 
-    ``hists`` stacks k nodes as (k, 2, F, B) and all are scored in one vectorised step.
-    Candidate rule: bin <= t goes left, missing values go left or right.  Ties go to the
-    lowest feature, then the lowest bin, then missing-left.
+    ``hists`` stacks k nodes as (k, 2, F, B) and all are scored in one vectorised step, in
+    32-bit floats (every task scores the same summed histograms, so all agree).  Candidate
+    rule: bin <= t goes left, missing values go left or right.  Ties go to the lowest
+    feature, then the lowest bin, then missing-left.  Leaf statistics of the chosen split
+    are taken from the 64-bit sums.
     """
     k = hists.shape[0]
     if k == 0:
@@ -96,40 +98,56 @@ def best_splits(hists: np.ndarray, allowed: np.ndarray, alpha: float, lam: float
     G, H = hists[:, 0], hists[:, 1]                         # (k, F, B)
     gt = G[:, 0, :].sum(axis=1)                             # totals, (k,)
     ht = H[:, 0, :].sum(axis=1)
-    g0, h0 = G[:, :, :1], H[:, :, :1]
-    cg = np.cumsum(G[:, :, 1:], axis=2)                     # (k, F, B-1)
-    ch = np.cumsum(H[:, :, 1:], axis=2)
-    shrink = (lambda g: g) if alpha == 0 else (lambda g: np.sign(g) * np.maximum(np.abs(g) - alpha, 0.0))
-
-    def score(g, h):
-        t = shrink(g)
-        return t * t / (h + lam)
-
-    stacked = np.empty(cg.shape + (2,))
+    cg64 = np.cumsum(G[:, :, 1:], axis=2)                   # (k, F, B-1)
+    ch64 = np.cumsum(H[:, :, 1:], axis=2)
+    cg, ch = cg64.astype(np.float32), ch64.astype(np.float32)
+    g0, h0 = G[:, :, :1].astype(np.float32), H[:, :, :1].astype(np.float32)
+    gtb, htb = gt.astype(np.float32)[:, None, None], ht.astype(np.float32)[:, None, None]
+    lam32 = np.float32(lam)
+    least = np.float32(max(min_child_weight, 0.5))          # at least one row per side
     mask = allowed[:, :, None] if allowed.ndim == 2 else allowed[None, :, None]
-    with np.errstate(divide="ignore", invalid="ignore"):
-        parent = score(gt, ht)[:, None, None]
-        gtb, htb = gt[:, None, None], ht[:, None, None]
-        for side, (gl, hl) in enumerate(((cg + g0, ch + h0), (cg, ch))):
+
+    def shrink(g):
+        if alpha == 0:
+            return g
+        return np.sign(g) * np.maximum(np.abs(g) - np.float32(alpha), np.float32(0))
+
+    with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
+        pt = shrink(gtb)
+        parent = pt * pt / (htb + lam32)
+        stacked = np.empty(cg.shape + (2,), dtype=np.float32)
+        for side in (0, 1):
+            gl = cg + g0 if side == 0 else cg
+            hl = ch + h0 if side == 0 else ch
             hr = htb - hl
-            gain = score(gl, hl) + score(gtb - gl, hr) - parent
-            # empty children (zero rows) fail the count test, so their 0/0 never wins
-            ok = (hl >= min_child_weight) & (hr >= min_child_weight) & (hl > 0.5) & (hr > 0.5) & mask
-            stacked[..., side] = np.where(ok, gain, -np.inf)
+            tl = shrink(gl)
+            tr = shrink(gtb - gl)
+            gain = tl * tl / (hl + lam32)
+            gain += tr * tr / (hr + lam32)
+            gain -= parent
+            ok = (hl >= least) & (hr >= least) & mask
+            gain[~ok] = -np.inf
+            stacked[..., side] = gain
     flat = stacked.reshape(k, -1)
     pick = np.argmax(flat, axis=1)
     out: list[Split | None] = []
     for i in range(k):
-        value = flat[i, pick[i]]
-        if not np.isfinite(value) or value <= 1e-12:
+        value = float(flat[i, pick[i]])
+        if not np.isfinite(value):
             out.append(None)
             continue
         f, t, side = np.unravel_index(pick[i], stacked.shape[1:])
         miss_left = side == 0
-        gl = float(cg[i, f, t] + (g0[i, f, 0] if miss_left else 0.0))
-        hl = float(ch[i, f, t] + (h0[i, f, 0] if miss_left else 0.0))
-        out.append(Split(float(value), int(f), int(t) + 1, bool(miss_left), gl, hl,
-                         float(gt[i]) - gl, float(ht[i]) - hl))
+        gl = float(cg64[i, f, t] + (G[i, f, 0] if miss_left else 0.0))
+        hl = float(ch64[i, f, t] + (H[i, f, 0] if miss_left else 0.0))
+        gr, hr = float(gt[i]) - gl, float(ht[i]) - hl
+        # the winner's gain, recomputed from the 64-bit sums, must be positive
+        exact = float(node_score(gl, hl, alpha, lam) + node_score(gr, hr, alpha, lam)
+                      - node_score(float(gt[i]), float(ht[i]), alpha, lam))
+        if exact <= 1e-15:
+            out.append(None)
+            continue
+        out.append(Split(exact, int(f), int(t) + 1, bool(miss_left), gl, hl, gr, hr))
     return out
 
 
