@@ -245,18 +245,26 @@ class Member:
         if not self.pending:
             return np.zeros((0, 2, F, n_bins))
         if self.bins is None:
-            self.bins = np.ascontiguousarray(bins[:, self.feature_idx])
+            # feature-major copy of this member's bin codes: one contiguous row per feature
+            self.bins = np.ascontiguousarray(bins[:, self.feature_idx].T)
+        k = len(self.pending)
         slot = np.full(self.tree.size, -1, dtype=np.int64)
-        slot[self.pending] = np.arange(len(self.pending))
+        slot[self.pending] = np.arange(k)
         s_all = slot[self.node]
         rows = np.nonzero(self.use & (s_all >= 0))[0]
-        s = s_all[rows]
-        flat = ((s[:, None] * F + np.arange(F)[None, :]) * n_bins + self.bins[rows]).ravel()
-        size = len(self.pending) * F * n_bins
-        G = np.bincount(flat, weights=np.repeat(self.grad[rows], F), minlength=size)
-        # unit hessians under both losses: the hessian sum is a row count
-        H = np.bincount(flat, minlength=size).astype(np.float64)
-        return np.stack([G.reshape(len(self.pending), F, n_bins), H.reshape(len(self.pending), F, n_bins)], axis=1)
+        base = s_all[rows] * n_bins
+        grad = self.grad[rows]
+        size = k * n_bins
+        G = np.empty((F, size))
+        H = np.empty((F, size))
+        for f in range(F):
+            idx = base + self.bins[f, rows]
+            G[f] = np.bincount(idx, weights=grad, minlength=size)
+            # unit hessians under both losses: the hessian sum is a row count
+            H[f] = np.bincount(idx, minlength=size)
+        G = G.reshape(F, k, n_bins).transpose(1, 0, 2)
+        H = H.reshape(F, k, n_bins).transpose(1, 0, 2)
+        return np.stack([G, H], axis=1)
 
     def receive(self, hists: np.ndarray) -> list[int]:
         """Store this pass's histograms; return the new nodes whose best split is needed."""

@@ -11,6 +11,7 @@ from estatespark.plans.tuning import best_candidate
 from estatespark.sources.ingest import clean_sales, quarantined_sales
 from estatespark.sources.sinks import format_output
 
+# Labels made up for the test: both bounds of each filter, values just outside, and a null.
 LABELS = [-0.41, -0.4, -0.399, 0.399, 0.4, 0.419, 0.42, None]
 
 
@@ -90,6 +91,7 @@ def test_date_parts(spark):
 
 
 def test_sale_cleaning_and_quarantine(spark):
+    # Sale rows made up for the test, with deliberately malformed dates.
     rows = [(1, 0.1, "2016-01-05", dt.datetime(2016, 1, 6)),
             (1, 0.1, "2016-01-05", dt.datetime(2016, 1, 6)),      # exact repeat
             (2, None, " 2017-03-04 ", dt.datetime(2017, 3, 5)),   # spaces, no label
