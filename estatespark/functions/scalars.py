@@ -48,8 +48,3 @@ def seeded_unit_hash(seed: int, *cols: Column) -> Column:
     h = F.xxhash64(F.lit(int(seed)), *cols)
     # Keep 52 bits so the quotient is exact in a double.
     return (F.shiftrightunsigned(h, 12).cast("double") / F.lit(float(1 << 52)))
-
-
-def content_key(*cols: Column) -> Column:
-    """A 64-bit key from row content, for rows that carry no identifier of their own."""
-    return F.xxhash64(*cols)

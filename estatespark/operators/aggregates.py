@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from estatespark.columns import LABEL, SALE_DATE, SALE_YEAR, SNAPSHOT_YEAR
+from estatespark.columns import LABEL, SALE_DATE, SNAPSHOT_YEAR
 from estatespark.functions.dates import month_index
 
 
@@ -104,7 +104,3 @@ def label_percentiles(df: DataFrame, label: str = LABEL, approx: bool = False,
                       F.when(F.col("percent") == 0, F.col("__lo"))
                       .when(F.col("percent") == 100, F.col("__hi"))
                       .otherwise(F.col("value")).cast("double").alias("value"))
-
-
-def year_of(df: DataFrame) -> str:
-    return SALE_YEAR if SALE_YEAR in df.columns else SNAPSHOT_YEAR

@@ -5,14 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from estatespark.functions.scalars import seeded_unit_hash
 
 
-def long_strings(df: DataFrame, columns: list[str], ids: list[str]) -> DataFrame:
-    """(ids..., column_name, value) rows for the named text columns."""
-    return df.unpivot(ids, columns, "column_name", "value") if ids else \
-        df.select(*columns).unpivot([], columns, "column_name", "value")
-
 
 def code_book(df: DataFrame, columns: list[str], group_by: list[str] | None = None,
               null_text: str | None = None) -> DataFrame:
@@ -169,14 +163,3 @@ def apply_target_statistics(df: DataFrame, statistics: DataFrame, columns: list[
                .drop("__k", "__v", "__s"))
     return out
 
-
-def target_statistics(df: DataFrame, column: str, label: str, prior: float,
-                      prior_weight: float = 1.0) -> DataFrame:
-    """Full-data statistic per value of a categorical column, for scoring rows."""
-    a = F.lit(float(prior_weight))
-    return (df.groupBy(column).agg(F.sum(label).alias("__s"), F.count(label).alias("__c"))
-            .select(column, ((F.col("__s") + a * F.lit(prior)) / (F.col("__c") + a)).alias(f"{column}__stat")))
-
-
-def unit_order(seed: int, cols: list[str]) -> Column:
-    return seeded_unit_hash(seed, *[F.col(c) for c in cols])

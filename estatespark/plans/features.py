@@ -30,7 +30,7 @@ from estatespark.operators.clean import (fill_by_type, fill_sentinel, filter_lab
                                          mask_columns)
 from estatespark.operators.encode import apply_code_book, code_book
 from estatespark.operators.joins import expand_horizons, join_group_lookup, join_month_effect
-from estatespark.operators.profile import (constant_columns, detect_categoricals, name_excluded,
+from estatespark.operators.profile import (constant_columns, detect_categoricals,
                                            sparse_columns)
 
 # Columns derived per snapshot year by the region-statistics recipe, in output order.
@@ -199,7 +199,3 @@ def profiled_scoring_rows(roster_attrs: DataFrame, choice: FeatureChoice,
     dated = roster_attrs.withColumn(SALE_DATE, F.to_date(F.lit(score_date)))
     dated = add_date_features(dated, SALE_DATE)
     return fill_sentinel(dated.select(OUTPUT_KEY, *choice.features), choice.features)
-
-
-def is_name_excluded(name: str) -> bool:
-    return name_excluded(name)

@@ -219,3 +219,36 @@ def test_ordered_target_statistics_never_see_own_label(spark):
     full = {r["value"]: r["stat"] for r in stats.collect()}
     a_rows = [y for _i, c, y in rows if c == "a"]
     assert abs(full["a"] - (sum(a_rows) + prior) / (len(a_rows) + 1)) < 1e-12
+
+
+def test_csv_scan_with_schema_and_dates(spark, tmp_path):
+    # A small delimited file made up for the test; the zero-led code must stay text.
+    path = tmp_path / "sales.csv"
+    path.write_text("parcelid,code,transactiondate\n1,0100, 2016-01-05 \n2,0200,2016-02-30\n")
+    from estatespark.sources.ingest import read_csv
+    df = read_csv(spark, str(path), schema="parcelid long, code string, transactiondate string",
+                  date_columns=["transactiondate"])
+    rows = sorted(tuple(r) for r in df.collect())
+    assert rows == [(1, "0100", dt.date(2016, 1, 5)), (2, "0200", None)]
+
+
+def test_column_operators_and_shape_check(spark):
+    a = spark.createDataFrame([(1, 2.0, "x")], "k long, v double, s string")
+    b = spark.createDataFrame([(3, 4.0)], "k long, v double")
+    stacked = clean.union_vintages([a, b])
+    assert stacked.count() == 2 and stacked.where("s is null").count() == 1
+    assert clean.align_columns(a, ["s", "k"]).columns == ["s", "k"]
+    assert clean.drop_columns(a, ["s"]).columns == ["k", "v"]
+    with pytest.raises(KeyError):
+        clean.drop_columns(a, ["missing"])
+    assert profile.check_shape(a, 1, ["k", "v", "s"]) == {"rows": 1, "columns": 3}
+    with pytest.raises(AssertionError):
+        profile.check_shape(a, 2)
+    from estatespark.columns import numeric_columns, string_columns
+    assert numeric_columns(a) == ["k", "v"] and string_columns(a) == ["s"]
+
+
+def test_rank_report_orders_largest_first(spark):
+    df = spark.createDataFrame([("b", 3), ("a", 3), ("c", 5)], "name string, n int")
+    ranked = [(r["name"], r["rank"]) for r in profile.rank_report(df, "n", "name").orderBy("rank").collect()]
+    assert ranked == [("c", 1), ("a", 2), ("b", 3)]
