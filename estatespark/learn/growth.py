@@ -59,6 +59,46 @@ class Reducer:
             total += np.frombuffer(base64.b64decode(p), dtype=np.float64)
         return total.reshape(arr.shape)
 
+    def max(self, arr: np.ndarray) -> np.ndarray:
+        if self.tasks == 1:
+            return arr
+        msg = base64.b64encode(np.ascontiguousarray(arr, dtype=np.float64).tobytes()).decode("ascii")
+        parts = [np.frombuffer(base64.b64decode(p), dtype=np.float64) for p in self.ctx.allGather(msg)]
+        return np.max(np.stack(parts), axis=0).reshape(arr.shape)
+
+
+def leaf_medians(residual: np.ndarray, leaf: np.ndarray, n_leaves: int, reducer: "Reducer",
+                 steps: int = 3, grid: int = 64) -> np.ndarray:
+    """Median residual per leaf over all tasks, without moving rows.
+
+    Tasks agree on each leaf's residual range, then narrow it ``steps`` times: counts of
+    residuals below ``grid`` evenly spaced points are summed over tasks and the interval
+    holding the middle row is kept.  The result is within range / grid**steps of the median.
+    """
+    lo = np.full(n_leaves, np.inf)
+    hi = np.full(n_leaves, -np.inf)
+    np.minimum.at(lo, leaf, residual)
+    np.maximum.at(hi, leaf, residual)
+    both = reducer.max(np.concatenate([-lo, hi]))
+    lo, hi = -both[:n_leaves], both[n_leaves:]
+    count = reducer.sum(np.bincount(leaf, minlength=n_leaves).astype(np.float64))
+    empty = ~np.isfinite(lo) | (count == 0)
+    lo[empty], hi[empty] = 0.0, 0.0
+    fractions = np.arange(1, grid) / grid
+    for _ in range(steps):
+        points = lo[:, None] + (hi - lo)[:, None] * fractions[None, :]          # (L, grid-1)
+        below = np.zeros((n_leaves, grid - 1))
+        for l in np.unique(leaf):
+            r = residual[leaf == l]
+            below[l] = np.searchsorted(np.sort(r), points[l], side="left")
+        below = reducer.sum(below)
+        half = count / 2.0
+        j = (below < half[:, None]).sum(axis=1)                                # points with fewer than half below
+        new_lo = np.where(j > 0, points[np.arange(n_leaves), np.maximum(j - 1, 0)], lo)
+        new_hi = np.where(j < grid - 1, points[np.arange(n_leaves), np.minimum(j, grid - 2)], hi)
+        lo, hi = new_lo, new_hi
+    return np.where(empty, 0.0, (lo + hi) / 2.0)
+
 
 def soft(g, alpha):
     return np.sign(g) * np.maximum(np.abs(g) - alpha, 0.0)
@@ -359,7 +399,8 @@ class Member:
             self.growing = False
 
     # ------------------------------------------------------------ finishing a tree
-    def finish_tree(self, bins: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
+    def finish_tree(self, bins: np.ndarray, edges: list[np.ndarray], y: np.ndarray | None = None,
+                    reducer: "Reducer | None" = None) -> np.ndarray:
         """Fix leaf values, record the tree, and return each row's leaf value."""
         t, p = self.tree, self.p
         if p.max_leaves is None:
@@ -383,6 +424,11 @@ class Member:
             x = bins[idx, self.feature_idx[feature[nd]]].astype(np.int32)
             go_left = np.where(x == 0, t.miss_left[nd], x <= t.bin[nd])
             node[idx] = np.where(go_left, left[nd], right[nd])
+        if p.loss == "absolute" and reducer is not None:
+            # absolute loss: each leaf moves by the rate times the median residual of its rows
+            rows = np.nonzero(self.use)[0]
+            medians = leaf_medians(y[rows] - self.pred[rows], node[rows], size, reducer)
+            value = np.where(internal, 0.0, p.eta * medians)
         # thresholds in raw units for scoring: bin <= b  <=>  x <= edges[b - 1]
         thr = np.full(size, np.inf)
         for n in np.nonzero(internal)[0]:
@@ -475,7 +521,7 @@ def train_members(X, y, fold, keys, edges, specs, rounds, reducer, patience=None
                 break
         sums = np.zeros((len(members), 4))
         for m in live:
-            m.pred += m.finish_tree(bins, edges)
+            m.pred += m.finish_tree(bins, edges, yz, reducer)
             if not keep_trees:
                 m.trees[-1] = None
         for m in members:

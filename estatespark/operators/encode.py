@@ -90,12 +90,15 @@ def _apply_literal_book(df: DataFrame, rows, columns, group_by, null_text) -> Da
 
 
 def ordered_target_encode(df: DataFrame, columns: list[str], label: str, seed: int, row_id: str,
-                          prior_weight: float = 1.0, buckets: int = 256) -> tuple[DataFrame, DataFrame]:
+                          prior_weight: float = 1.0, buckets: int = 256,
+                          border: float | None = None) -> tuple[DataFrame, DataFrame]:
     """Ordered target statistics for categorical columns.
 
     Rows are put in a random order given by a seeded hash of ``row_id``.  Each row's value
-    of column c becomes ``(sum of labels of earlier rows with the same value + a * prior) /
-    (count of those + a)``, with the mean label as prior, so a row never sees its own label.
+    of column c becomes ``(sum of targets of earlier rows with the same value + a * prior) /
+    (count of those + a)``, with the mean target as prior, so a row never sees its own label.
+    The target is the label itself, or with ``border`` the indicator label > border, whose
+    statistic (a share in [0, 1]) is not moved by a few extreme labels.
 
     Returns ``(encoded, statistics)``: ``encoded`` holds ``row_id`` and one double column per
     categorical column; ``statistics`` holds (column_name, value, stat) over all rows, for
@@ -109,7 +112,10 @@ def ordered_target_encode(df: DataFrame, columns: list[str], label: str, seed: i
     category.
     """
     h = F.xxhash64(F.lit(int(seed)), F.col(row_id))
-    base = df.select(F.col(row_id), F.col(label).cast("double").alias("__y"),
+    target = F.col(label).cast("double")
+    if border is not None:
+        target = F.when(F.col(label).isNotNull(), (F.col(label) > F.lit(float(border))).cast("double"))
+    base = df.select(F.col(row_id), target.alias("__y"),
                      F.shiftrightunsigned(h, 1).alias("__ord"),
                      *[F.col(f"`{c}`").cast("string").alias(c) for c in columns])
     base = base.withColumn("__bucket", (F.col("__ord") % F.lit(buckets)).cast("int"))
@@ -143,6 +149,50 @@ def ordered_target_encode(df: DataFrame, columns: list[str], label: str, seed: i
     return encoded, full.withColumn("prior", prior)
 
 
+def out_of_fold_target_encode(df: DataFrame, columns: list[str], label: str, seed: int, row_id: str,
+                              folds: int = 5, prior_weight: float = 1.0,
+                              border: float | None = None) -> tuple[DataFrame, DataFrame]:
+    """Out-of-fold target statistics for categorical columns.
+
+    Rows fall into ``folds`` folds by a seeded hash of ``row_id``; each row's value of column
+    c becomes ``(sum of targets of same-valued rows in other folds + a * prior) / (their count
+    + a)``.  Training values are then spread like the full-data statistics that new rows
+    get at scoring, which ordered statistics are not unless the learner itself boosts in
+    order.  Returns ``(encoded, statistics)`` as :func:`ordered_target_encode` does.
+
+    All columns are handled at once in long form; the per (column, value, fold) totals are
+    aggregated map-side and are small, so a hot category costs one partial sum per task.
+    """
+    target = F.col(label).cast("double")
+    if border is not None:
+        target = F.when(F.col(label).isNotNull(), (F.col(label) > F.lit(float(border))).cast("double"))
+    h = F.xxhash64(F.lit(int(seed)), F.col(row_id))
+    fold = (F.shiftrightunsigned(h, 1) % F.lit(folds)).cast("int")
+    base = df.select(F.col(row_id), target.alias("__y"), fold.alias("__fold"),
+                     *[F.col(f"`{c}`").cast("string").alias(c) for c in columns])
+    prior_value = base.agg(F.avg("__y")).first()[0]
+    prior = F.lit(float(prior_value if prior_value is not None else 0.0))
+    a = F.lit(float(prior_weight))
+    long = base.unpivot([row_id, "__y", "__fold"], columns, "column_name", "value")
+    per_fold = (long.groupBy("column_name", "value", "__fold")
+                .agg(F.sum("__y").alias("__fs"), F.count("__y").alias("__fc")))
+    whole = Window.partitionBy("column_name", "value")
+    per_fold = (per_fold.withColumn("__ts", F.sum("__fs").over(whole))
+                .withColumn("__tc", F.sum("__fc").over(whole)))
+    lookup = per_fold.select(F.col("column_name").alias("__k1"), F.col("value").alias("__k2"),
+                             F.col("__fold").alias("__k3"), "__fs", "__fc", "__ts", "__tc")
+    cond = ((long["column_name"] == lookup["__k1"]) & long["value"].eqNullSafe(lookup["__k2"])
+            & (long["__fold"] == lookup["__k3"]))
+    stat = long.join(lookup, cond, "left").withColumn(
+        "__stat", (F.col("__ts") - F.coalesce(F.col("__fs"), F.lit(0.0)) + a * prior)
+        / (F.col("__tc") - F.coalesce(F.col("__fc"), F.lit(0)) + a))
+    encoded = stat.groupBy(row_id).agg(*[
+        F.max(F.when(F.col("column_name") == F.lit(c), F.col("__stat"))).alias(c) for c in columns])
+    full = (per_fold.groupBy("column_name", "value")
+            .agg(((F.sum("__fs") + a * prior) / (F.sum("__fc") + a)).alias("stat")))
+    return encoded, full.withColumn("prior", prior)
+
+
 def apply_target_statistics(df: DataFrame, statistics: DataFrame, columns: list[str],
                             out_names: dict[str, str] | None = None) -> DataFrame:
     """Replace categorical columns by their full-data statistic; unseen values get the prior.
