@@ -1,0 +1,120 @@
+"""A compact trie of word n-grams with quantised, smoothed log probabilities.
+
+The levels hold words, pairs and triples.  All numbers lie in one buffer, which can be a
+broadcast value or a memory-mapped file.  A pair is found by its key (word, next word).  A triple
+is found relative to its context: its last word is stored as that word's place among the
+successors of the middle word, which needs few bits, in the slice of keys that belongs to the
+triple's first two words.  Slice starts and keys rise, so Elias-Fano codes hold them.
+"""
+
+from __future__ import annotations
+
+import io
+import json
+
+import numpy as np
+
+from estatespark.llm.elias_fano import EliasFano, encode
+
+DISCOUNT = 0.75
+
+
+def quantise(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One byte for each value, and the 256 values that the bytes stand for."""
+    book = np.unique(np.quantile(values, (np.arange(256) + 0.5) / 256)) if len(values) else np.zeros(1)
+    return np.searchsorted((book[1:] + book[:-1]) / 2, values).astype(np.uint8), book.astype(np.float32)
+
+
+def pack_arrays(arrays: dict[str, np.ndarray]) -> bytes:
+    body, index = io.BytesIO(), {}
+    for name, array in arrays.items():
+        body.write(b"\0" * (-body.tell() % 8))
+        index[name] = (body.tell(), array.dtype.str, len(array))
+        body.write(np.ascontiguousarray(array).tobytes())
+    head = json.dumps(index).encode()
+    head += b" " * (-(len(head) + 8) % 8)
+    return len(head).to_bytes(8, "little") + head + body.getvalue()
+
+
+def build_trie(words: np.ndarray, pairs: tuple[np.ndarray, np.ndarray],
+               triples: tuple[np.ndarray, np.ndarray], tokens: int, vocabulary: int) -> bytes:
+    """Smooth the counts and pack the trie.
+
+    ``words`` holds each word id's count; ``pairs`` and ``triples`` hold rows of ids, sorted,
+    and their counts.  A stored n-gram has its discounted relative frequency.  What the discount
+    and the n-grams left out leave over goes to the shorter context, scaled to sum to one.
+    """
+    size = len(words)
+    p1 = (words + 1) / (tokens + vocabulary + 1)
+    (ids2, n2), (ids3, n3) = pairs, triples
+    key2 = ids2[:, 0] * size + ids2[:, 1]
+    p2 = (n2 - DISCOUNT) / words[ids2[:, 0]]
+    first = np.searchsorted(ids2[:, 0], np.arange(size + 1))
+    context = np.searchsorted(key2, ids3[:, 0] * size + ids3[:, 1])
+    shorter = np.searchsorted(key2, ids3[:, 1] * size + ids3[:, 2])
+    p3 = (n3 - DISCOUNT) / n2[context] if len(n3) else np.zeros(0)
+
+    def left_over(owner: np.ndarray, owners: int, p: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        free = 1 - np.bincount(owner, p, owners)
+        return np.log10(np.maximum(free, 1e-9) / np.maximum(1 - np.bincount(owner, lower, owners), 1e-9))
+
+    slices = np.r_[0, np.cumsum(np.diff(first)[ids2[:, 1]])].astype(np.int64)
+    key3 = slices[context] + shorter - first[ids3[:, 1]]
+    arrays = {"size": np.array([size], np.int64)}
+    for name, values in (("p1", np.log10(p1)), ("p2", np.log10(p2)), ("p3", np.log10(p3)),
+                         ("rest1", left_over(ids2[:, 0], size, p2, p1[ids2[:, 1]])),
+                         ("rest2", left_over(context, len(n2), p3, p2[shorter]))):
+        arrays[f"{name}.codes"], arrays[f"{name}.book"] = quantise(values)
+    for name, values, universe in (("pairs", key2, size * size), ("triples", key3, int(slices[-1]) + 1),
+                                   ("first", first, len(n2) + 1), ("slices", slices, int(slices[-1]) + 1)):
+        arrays |= {f"{name}.{part}": a for part, a in encode(values, universe).items()}
+    return pack_arrays(arrays)
+
+
+class NgramTrie:
+    """Looks up n-grams in a packed trie; the levels stay where the buffer lies."""
+
+    def __init__(self, buffer: bytes | np.ndarray):
+        data = np.frombuffer(buffer, np.uint8) if isinstance(buffer, bytes) else buffer
+        start = 8 + int(data[:8].view(np.int64)[0])
+        self.arrays = {name: data[start + at:start + at + n * np.dtype(kind).itemsize].view(kind)
+                       for name, (at, kind, n) in json.loads(bytes(data[8:start])).items()}
+        self.size = int(self.arrays["size"][0])
+        self.pairs, self.triples, self.first, self.slices = (
+            EliasFano({part: self.arrays[f"{name}.{part}"] for part in ("head", "high", "ones", "low")})
+            for name in ("pairs", "triples", "first", "slices"))
+
+    @classmethod
+    def open(cls, path: str) -> NgramTrie:
+        """Map a file that holds the packed trie into memory."""
+        return cls(np.memmap(path, np.uint8, "r"))
+
+    def _value(self, name: str, at: np.ndarray, missing: float = 0.0) -> np.ndarray:
+        codes, book = self.arrays[f"{name}.codes"], self.arrays[f"{name}.book"]
+        if not len(codes):
+            return np.full(len(at), missing)
+        return np.where(at >= 0, book[codes[np.maximum(at, 0)]].astype(float), missing)
+
+    def log_probabilities(self, ids: np.ndarray, scored: np.ndarray) -> np.ndarray:
+        """log10 probability of each id after the one or two before it.
+
+        Where ``scored`` is false an id only serves as context and starts a new text.  An unknown
+        word (-1) gets the share that its context leaves to shorter ones; its own probability is
+        for the caller to add.
+        """
+        before = np.r_[-1, ids[:-1]]
+        known = np.flatnonzero(scored & (before >= 0) & (ids >= 0))
+        keys, back = np.unique(before[known] * self.size + ids[known], return_inverse=True)
+        pair = np.full(len(ids), -1)
+        pair[known] = self.pairs.find(keys)[back]
+        context = np.r_[-1, pair[:-1]]
+        both = np.flatnonzero((pair >= 0) & (context >= 0))
+        keys, back = np.unique(context[both] << 32 | pair[both], return_inverse=True)
+        contexts, ends = keys >> 32, keys & 0xFFFFFFFF
+        middles, of = np.unique(self.pairs[ends] // self.size, return_inverse=True) if len(keys) else (keys, keys)
+        relative = ends - self.first[middles][of] if len(keys) else keys
+        triple = np.full(len(ids), -1)
+        triple[both] = self.triples.find(self.slices[contexts] + relative)[back] if len(keys) else -1
+        backed = self._value("rest2", context) + np.where(
+            pair >= 0, self._value("p2", pair), self._value("rest1", before) + self._value("p1", ids))
+        return np.where(scored, np.where(triple >= 0, self._value("p3", triple), backed), 0.0)
