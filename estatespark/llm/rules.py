@@ -26,7 +26,7 @@ RULES: dict[str, str] = {
     "too_few_words": "n_words < 50",
     "repeated_phrases": "100 * n_repeat_words > 50 * n_words",
     "symbol_heavy": "n_symbols > 0.3 * n_words",
-    "repeated_lines": "n_dup_lines > 0.3 * n_lines",
+    "repeated_lines": "n_dup_lines >= 3 and n_dup_lines > 0.3 * n_lines",
     "word_length": "word_chars < 2 * n_words or word_chars > 20 * n_words",
     "shouting": "n_upper_words > 0.7 * n_words",
     "poor_vocabulary": "n_words >= 200 and n_distinct_words < 0.05 * n_words",

@@ -19,15 +19,24 @@ from estatespark.llm.samples import MonotoneCalibrator
 from estatespark.llm.texts import alnum_words, map_texts, quoted
 
 STEM_CHARS = 4
+REPEATS = (2, 4)
 BLOCK = 64
 
 
 def stems(text: bytes | None) -> Counter:
-    """How often each word stem stands in the text."""
-    return Counter([w[:STEM_CHARS] for w in b" ".join(alnum_words(text)).decode("utf-8", "replace").split()])
+    """How often each word stem stands in the text.
+
+    A stem that comes up at least two or four times adds a term for that, because innocent words
+    may share a stem with an insult once but seldom often.
+    """
+    words = b" ".join(alnum_words(text)).decode("utf-8", "replace").split()
+    counts = Counter([w[:STEM_CHARS] for w in words])
+    often = {f"{stem} x{times}": 1 for times in REPEATS for stem, n in counts.items() if n >= times}
+    counts.update(often)
+    return counts
 
 
-def telling_terms(examples: list[dict[str, int]], labels: np.ndarray, min_z: float = 5.0) -> dict[str, float]:
+def telling_terms(examples: list[dict[str, int]], labels: np.ndarray, min_z: float = 6.0) -> dict[str, float]:
     """Terms in at least three examples whose share differs between the labels, with their IDF."""
     total, toxic = Counter(), Counter()
     for terms, label in zip(examples, labels):
