@@ -8,6 +8,7 @@ and then by position, stays; the sentences of every later place go.
 from __future__ import annotations
 
 import re
+import zlib
 
 import numpy as np
 import xxhash
@@ -16,18 +17,32 @@ from pyspark.sql import functions as F
 
 from estatespark.llm.texts import alnum_words, map_texts, quoted, without_places
 
-#: A sentence ends after . ! or ? before white space, or at a line break.
-_SENTENCE = re.compile(rb"[^\n]*?[.!?]+(?=[ \t\r\n]|\Z)[ \t\r]*\n?|[^\n]+\n?|\n")
-#: Sentences of more bytes than this are cut behind , ; or : as well.
-LONG_SENTENCE = 120
-_CLAUSE = re.compile(rb".*?[,;:]+[ \t\r]+|.+\Z", re.S)
+_SYMBOLS = rb"[^\s0-9A-Za-z\x80-\xff]*"
+#: A sentence ends after . ! or ? and any symbols before white space, or at a line break.
+_SENTENCE = re.compile(rb"[^\n]*?[.!?]" + _SYMBOLS + rb"(?=[ \t\r\n]|\Z)[ \t\r]*\n?|[^\n]+\n?|\n")
+_CLAUSE = re.compile(rb".*?[,;:]" + _SYMBOLS + rb"[ \t\r]+|.+\Z", re.S)
+_WORD = re.compile(rb"\s*\S+\s*|\s+")
+#: Sentences of more bytes than this are cut behind , ; or : and, if that isn't enough, behind one
+#: word in eight, chosen by the word itself so that equal passages are cut alike.
+LONG_SENTENCE = 60
+
+
+def at_chosen_words(clause: bytes) -> list[bytes]:
+    parts, start, at = [], 0, 0
+    for word in _WORD.findall(clause):
+        at += len(word)
+        if zlib.crc32(b" ".join(alnum_words(word))) % 8 == 0:
+            parts.append(clause[start:at])
+            start = at
+    return [*parts, clause[start:]] if start < len(clause) else parts
 
 
 def sentences(text: bytes | None) -> list[bytes]:
     """The text cut into sentences; joined, they give the text back."""
     parts = []
     for sentence in _SENTENCE.findall(text or b""):
-        parts += [sentence] if len(sentence) <= LONG_SENTENCE else _CLAUSE.findall(sentence)
+        for clause in [sentence] if len(sentence) <= LONG_SENTENCE else _CLAUSE.findall(sentence):
+            parts += [clause] if len(clause) <= LONG_SENTENCE else at_chosen_words(clause)
     return parts
 
 
