@@ -5,26 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from estatespark.llm.texts import stored
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """The component of every node: columns ``node`` and ``component`` (its smallest node).
 
     ``edges`` has the columns ``a`` and ``b``.  In each round every node merges into the neighbour,
-    or itself, that comes first in a random order, and edges inside merged nodes vanish.  The
-    edge table shrinks by a factor in each round, so the rounds grow with the logarithm of the
-    graph.  Each round is checkpointed and can survive lost executors.
+    or itself, that comes first in the round's order, and edges inside merged nodes vanish.  The
+    first round orders by node, which settles stars around their smallest node at once.  Later
+    rounds use random orders, so the edge table shrinks by a factor each time and the rounds grow
+    with the logarithm of the graph.  Each round is stored and survives lost executors.
     """
-    start = edges.where("a <> b").select("a", "b").distinct().checkpoint()
+    start = stored(edges.where("a <> b").select("a", "b").distinct(), "edges")
     left, merges = start, []
     while not left.isEmpty():
-        order = lambda c: F.struct(F.xxhash64(F.lit(len(merges)), c).alias("turn"), F.col(c).alias("node"))
+        order = lambda c: F.struct(
+            (F.xxhash64(F.lit(len(merges)), c) if merges else F.lit(0).cast("long")).alias("turn"),
+            F.col(c).alias("node"))
         both = left.select(F.col("a").alias("node"), order("b").alias("other")) \
             .union(left.select(F.col("b").alias("node"), order("a").alias("other")))
-        merged = both.groupBy("node").agg(F.min("other").alias("other")) \
-            .select("node", F.least("other", order("node"))["node"].alias("into")).checkpoint()
+        merged = stored(both.groupBy("node").agg(F.min("other").alias("other"))
+            .select("node", F.least("other", order("node"))["node"].alias("into")), "merged")
         merges.append(merged)
-        left = left.join(merged.toDF("a", "a2"), "a").join(merged.toDF("b", "b2"), "b") \
-            .where("a2 <> b2").select(F.col("a2").alias("a"), F.col("b2").alias("b")).distinct().checkpoint()
+        left = stored(left.join(merged.toDF("a", "a2"), "a").join(merged.toDF("b", "b2"), "b")
+            .where("a2 <> b2").select(F.col("a2").alias("a"), F.col("b2").alias("b")).distinct(), "edges")
     if not merges:
         return start.select(F.col("a").alias("node"), F.col("b").alias("component"))
     found = merges[0]

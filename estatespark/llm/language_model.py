@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from estatespark.llm.ngram_trie import NgramTrie, build_trie
-from estatespark.llm.texts import LOWER_ASCII, map_texts, quoted, tally_words
+from estatespark.llm.texts import LOWER_ASCII, map_texts, quoted, stored, tally_words
 
 #: The token that ends every text.  No word is empty.
 END = b""
@@ -79,7 +79,7 @@ def language_model_scores(docs: DataFrame, learn: Column, id_col: str = "doc_id"
                         F.coalesce(learn, F.lit(False)).alias("learned"),
                         F.when(quoted(id_col).isNull(), F.xxhash64(quoted(text_col))).alias("nameless"))
     training = table.where("learned").select("text")
-    counts = tally_words(training, F.col("text"), tokens).checkpoint()
+    counts = stored(tally_words(training, F.col("text"), tokens), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
     least = max(1, int(np.ceil(frequent_share * total)))
     frequent = counts.where(F.col("n") >= least).toArrow()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from estatespark.llm.texts import map_texts, quoted, spaced_words
+from estatespark.llm.texts import map_texts, quoted, spaced_words, stored
 
 #: Parts of an epoch's order that are counted before the documents of one part are ranked.
 PARTS = 4096
@@ -88,11 +88,10 @@ def mix_sources(docs: DataFrame, levels: list[str], weights: dict[Path, float],
     Only one row for each leaf, and one for each of 4,096 parts of its order, is summed up; exact
     running totals are needed inside the one part in which the budget ends.
     """
-    counted = map_texts(
+    counted = stored(map_texts(
         docs, {"id": quoted(id_col), **{f"l{i}": F.coalesce(quoted(c).cast("string"), F.lit(""))
                                         for i, c in enumerate(levels)}},
-        quoted(text_col), lambda part: {"tokens": [len(spaced_words(t)) for t in part]}, "tokens long") \
-        .checkpoint()
+        quoted(text_col), lambda part: {"tokens": [len(spaced_words(t)) for t in part]}, "tokens long"), "token-counts")
     path = [f"l{i}" for i in range(len(levels))]
     totals = {tuple(r[p] for p in path): r["tokens"]
               for r in counted.groupBy(*path).agg(F.sum("tokens").alias("tokens")).collect()}

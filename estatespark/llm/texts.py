@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from estatespark.session import checkpoint_root, ship_package
+from estatespark.session import checkpoint_root, new_run_dir, ship_package
 
 #: Rows of one Arrow batch that are worked on together; bounds the memory of a task.
 SLICE_ROWS = 512
@@ -72,6 +72,18 @@ def prepare(spark: SparkSession) -> None:
     checkpoint_root(spark)
 
 
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to the shared folder and read it back.
+
+    Later steps start from the files, whichever executors are lost, and from a fresh short plan.
+    """
+    spark = rows.sparkSession
+    checkpoint_root(spark)
+    path = new_run_dir(spark, name)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def arrow_type(kind: T.DataType) -> pa.DataType:
     if isinstance(kind, T.ArrayType):
         return pa.list_(arrow_type(kind.elementType))
