@@ -66,7 +66,9 @@ def compression_quality(docs: DataFrame, examples: DataFrame, id_col: str = "doc
     rows = examples.orderBy("id", "text").collect()
     texts = [r["text"].encode() for r in rows]
     labels = np.array([r["label"] for r in rows])
-    fits = np.arange(len(rows)) % 2 == 1
+    fits = np.zeros(len(rows), bool)  # every second text of each class
+    for label in set(labels):
+        fits[np.flatnonzero(labels == label)[1::2]] = True
     if len(set(labels[~fits])) < 2 or len(set(labels[fits])) < 2:
         constant = float(labels.mean()) if len(labels) else 0.5
         return named(map_texts(docs, kept, quoted(text_col), lambda part: {"score": [constant] * len(part)},
