@@ -1 +1 @@
-"""Boosted regression trees trained on Spark: histogram tree growth over partitioned rows."""
+"""Boosted regression trees on Spark's own distributed tree learner."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
+from estatespark.session import checkpoint_root
 
 
 def code_book(df: DataFrame, columns: list[str], group_by: list[str] | None = None,
@@ -29,27 +29,14 @@ def code_book(df: DataFrame, columns: list[str], group_by: list[str] | None = No
     return distinct.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
 
 
-# Code books up to this many entries are applied as literal map lookups (a projection);
-# larger ones are joined.
-LITERAL_BOOK_LIMIT = 50_000
-
-
 def apply_code_book(df: DataFrame, book: DataFrame, columns: list[str],
-                    group_by: list[str] | None = None, null_text: str | None = None,
-                    literal_limit: int = LITERAL_BOOK_LIMIT) -> DataFrame:
+                    group_by: list[str] | None = None, null_text: str | None = None) -> DataFrame:
     """Replace each text column by its code (int), matching on group keys and value.
 
-    A code book is a fitted summary (one row per distinct value).  When it has at most
-    ``literal_limit`` entries it is collected once and applied as map lookups inside a
-    single projection: no join, no rescan of the book's source per column.  A larger book
-    is checkpointed once and joined per column (broadcast by adaptive execution when small
-    enough, shuffled otherwise).
+    The book is stored once and joined per column; adaptive execution broadcasts a column's
+    part when its measured size is small and shuffles it otherwise.
     """
     group_by = group_by or []
-    head = book.select("column_name", *group_by, "value", "code").limit(literal_limit + 1).collect()
-    if len(head) <= literal_limit:
-        return _apply_literal_book(df, head, columns, group_by, null_text)
-    from estatespark.session import checkpoint_root
     checkpoint_root(df.sparkSession)
     book = book.checkpoint()
     out = df
@@ -63,32 +50,6 @@ def apply_code_book(df: DataFrame, book: DataFrame, columns: list[str],
     return out.select(*df.columns)
 
 
-def _apply_literal_book(df: DataFrame, rows, columns, group_by, null_text) -> DataFrame:
-    books: dict = {}
-    for r in rows:
-        books.setdefault((r["column_name"], tuple(r[g] for g in group_by)), {})[r["value"]] = r["code"]
-    replaced = {}
-    for c in columns:
-        key = F.coalesce(F.col(c), F.lit(null_text)) if null_text is not None else F.col(c)
-        expr = None
-        for (name, groups), mapping in books.items():
-            if name != c:
-                continue
-            lookup = F.try_element_at(
-                F.map_from_arrays(F.array(*[F.lit(v) for v in mapping]),
-                                  F.array(*[F.lit(int(k)) for k in mapping.values()])), key)
-            if not group_by:
-                expr = lookup
-                continue
-            cond = None
-            for g, v in zip(group_by, groups):
-                part = F.col(g) == F.lit(v)
-                cond = part if cond is None else cond & part
-            expr = F.when(cond, lookup) if expr is None else expr.when(cond, lookup)
-        replaced[c] = (expr if expr is not None else F.lit(None)).cast("int")
-    return df.withColumns(replaced).select(*df.columns)
-
-
 def ordered_target_encode(df: DataFrame, columns: list[str], label: str, seed: int, row_id: str,
                           prior_weight: float = 1.0, buckets: int = 256,
                           border: float | None = None) -> tuple[DataFrame, DataFrame]:
@@ -149,50 +110,6 @@ def ordered_target_encode(df: DataFrame, columns: list[str], label: str, seed: i
     return encoded, full.withColumn("prior", prior)
 
 
-def out_of_fold_target_encode(df: DataFrame, columns: list[str], label: str, seed: int, row_id: str,
-                              folds: int = 5, prior_weight: float = 1.0,
-                              border: float | None = None) -> tuple[DataFrame, DataFrame]:
-    """Out-of-fold target statistics for categorical columns.
-
-    Rows fall into ``folds`` folds by a seeded hash of ``row_id``; each row's value of column
-    c becomes ``(sum of targets of same-valued rows in other folds + a * prior) / (their count
-    + a)``.  Training values are then spread like the full-data statistics that new rows
-    get at scoring, which ordered statistics are not unless the learner itself boosts in
-    order.  Returns ``(encoded, statistics)`` as :func:`ordered_target_encode` does.
-
-    All columns are handled at once in long form; the per (column, value, fold) totals are
-    aggregated map-side and are small, so a hot category costs one partial sum per task.
-    """
-    target = F.col(label).cast("double")
-    if border is not None:
-        target = F.when(F.col(label).isNotNull(), (F.col(label) > F.lit(float(border))).cast("double"))
-    h = F.xxhash64(F.lit(int(seed)), F.col(row_id))
-    fold = (F.shiftrightunsigned(h, 1) % F.lit(folds)).cast("int")
-    base = df.select(F.col(row_id), target.alias("__y"), fold.alias("__fold"),
-                     *[F.col(f"`{c}`").cast("string").alias(c) for c in columns])
-    prior_value = base.agg(F.avg("__y")).first()[0]
-    prior = F.lit(float(prior_value if prior_value is not None else 0.0))
-    a = F.lit(float(prior_weight))
-    long = base.unpivot([row_id, "__y", "__fold"], columns, "column_name", "value")
-    per_fold = (long.groupBy("column_name", "value", "__fold")
-                .agg(F.sum("__y").alias("__fs"), F.count("__y").alias("__fc")))
-    whole = Window.partitionBy("column_name", "value")
-    per_fold = (per_fold.withColumn("__ts", F.sum("__fs").over(whole))
-                .withColumn("__tc", F.sum("__fc").over(whole)))
-    lookup = per_fold.select(F.col("column_name").alias("__k1"), F.col("value").alias("__k2"),
-                             F.col("__fold").alias("__k3"), "__fs", "__fc", "__ts", "__tc")
-    cond = ((long["column_name"] == lookup["__k1"]) & long["value"].eqNullSafe(lookup["__k2"])
-            & (long["__fold"] == lookup["__k3"]))
-    stat = long.join(lookup, cond, "left").withColumn(
-        "__stat", (F.col("__ts") - F.coalesce(F.col("__fs"), F.lit(0.0)) + a * prior)
-        / (F.col("__tc") - F.coalesce(F.col("__fc"), F.lit(0)) + a))
-    encoded = stat.groupBy(row_id).agg(*[
-        F.max(F.when(F.col("column_name") == F.lit(c), F.col("__stat"))).alias(c) for c in columns])
-    full = (per_fold.groupBy("column_name", "value")
-            .agg(((F.sum("__fs") + a * prior) / (F.sum("__fc") + a)).alias("stat")))
-    return encoded, full.withColumn("prior", prior)
-
-
 def apply_target_statistics(df: DataFrame, statistics: DataFrame, columns: list[str],
                             out_names: dict[str, str] | None = None) -> DataFrame:
     """Replace categorical columns by their full-data statistic; unseen values get the prior.

@@ -53,7 +53,7 @@ def constant_columns(df: DataFrame) -> DataFrame:
     minimum and does not qualify.  Text compares exactly.
     """
     fields = [f for f in df.schema.fields
-              if isinstance(f.dataType, (T.NumericType, T.StringType, T.BooleanType, T.DateType))]
+              if isinstance(f.dataType, (T.NumericType, T.StringType, T.BooleanType, T.DateType, T.TimestampType))]
     aggs = []
     for i, f in enumerate(fields):
         c = F.col(f"`{f.name}`")

@@ -1,14 +1,8 @@
-"""The three end-to-end recipes, each writing the six-month output file.
+"""The region-statistics recipe from raw tables to the six-month output file.
 
-Region statistics: clean sales and snapshots are written as tables, per-year region
-features are derived, the absolute-loss model is fitted and each parcel's 2016 and 2017
-snapshot predictions are routed to the 2016 and 2017 target months.
-
-Month effect: four fold models of the best-first learner are averaged per parcel and target,
-2016 targets with their own month effect and 2017 targets with September 2017's.
-
-Profiled: a data profile chooses the features and categories, five seeded absolute-loss
-models are averaged, and the single value is copied into all six months.
+Clean sales and snapshots are written as tables, per-year region features are derived, the
+absolute-loss model is fitted, and each parcel's 2016 and 2017 snapshot predictions are routed
+to the 2016 and 2017 target months.
 """
 
 from __future__ import annotations
@@ -16,11 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatespark.columns import KEY, LABEL, OUTPUT_KEY, SALE_YEAR, TARGET_LABELS
-from estatespark.learn import boosting
-from estatespark.learn.boosting import MemberSpec
-from estatespark.learn.params import ABSOLUTE, DEPTHWISE, LEAFWISE
-from estatespark.operators.joins import pivot_targets, replicate_horizons, route_by_vintage
+from estatespark.columns import LABEL
+from estatespark.learn.trees import ABSOLUTE, fit_trees
+from estatespark.operators.joins import route_by_vintage
 from estatespark.plans import features as feat
 from estatespark.plans import inputs, models
 from estatespark.session import new_run_dir
@@ -28,45 +20,16 @@ from estatespark.sources.ingest import ingest_sales, ingest_snapshots, read_tabl
 from estatespark.sources.sinks import write_output
 
 
-def recipe_region_stats(spark: SparkSession, root: str, blend: bool = False) -> DataFrame:
+def recipe_region_stats(spark: SparkSession, root: str) -> DataFrame:
     out_dir = new_run_dir(spark, "region_stats")
     sales, _quarantine = ingest_sales(inputs.raw_sales(spark, root), out_dir)
     snaps = ingest_snapshots(read_table(spark, root, inputs.ATTRIBUTES), out_dir)
     rows = feat.region_stats_features(sales, snaps).where(F.col(LABEL).isNotNull())
     names = [c for c in rows.columns if c not in models.REGION_ID_COLUMNS]
-    specs = [MemberSpec(ABSOLUTE)] + ([MemberSpec(DEPTHWISE), MemberSpec(LEAFWISE)] if blend else [])
-    model = boosting.fit(rows, names, LABEL, specs, key_cols=rows.columns)
-    frame = feat.region_stats_scoring_frame(snaps)
-    if blend:
-        scored = model.predict(frame, members=[1], out_col="__d")
-        scored = model.predict(scored, members=[2], out_col="__l")
-        scored = scored.withColumn("prediction", F.lit(0.25) * F.col("__d") + F.lit(0.75) * F.col("__l"))
-    else:
-        scored = model.predict(frame, members=[0])
-    per_snapshot = scored.select(KEY, F.col(SALE_YEAR).cast("int").alias(SALE_YEAR), "prediction")
-    wide = route_by_vintage(inputs.roster(spark, root), per_snapshot, "prediction")
-    write_output(wide, out_dir)
-    return wide
-
-
-def recipe_month_effect(spark: SparkSession, root: str) -> DataFrame:
-    out_dir = new_run_dir(spark, "month_effect")
-    long = models.fold_ensemble(spark, root)
-    wide = pivot_targets(long, "prediction").select(OUTPUT_KEY, *TARGET_LABELS)
-    write_output(wide, out_dir)
-    return wide
-
-
-def recipe_profiled(spark: SparkSession, root: str) -> DataFrame:
-    out_dir = new_run_dir(spark, "profiled")
-    model, score_rows, _encoded, choice = models.seed_ensemble_model(spark, root)
-    profile_rows = [(c, choice.sparse.get(c), choice.constant.get(c), choice.distinct.get(c),
-                     c in choice.features, c in choice.categorical)
-                    for c in dict.fromkeys(list(choice.sparse) + list(choice.constant) + choice.features)]
-    spark.createDataFrame(profile_rows, "column_name string, null_fraction double, constant_value string, "
-                                        "distinct_values bigint, selected boolean, is_categorical boolean") \
-        .write.mode("errorifexists").parquet(f"{out_dir}/profile")
-    scored = model.predict(score_rows)
-    wide = replicate_horizons(scored.select(OUTPUT_KEY, "prediction"), "prediction")
+    model = fit_trees(rows, names, LABEL, models.REGION_ID_COLUMNS, ABSOLUTE)
+    per_snapshot = models.score_snapshots(model, feat.region_stats_scoring_frame(snaps))
+    route_by_vintage(inputs.roster(spark, root), per_snapshot, "prediction") \
+        .write.mode("errorifexists").parquet(f"{out_dir}/predictions")
+    wide = spark.read.parquet(f"{out_dir}/predictions")
     write_output(wide, out_dir)
     return wide

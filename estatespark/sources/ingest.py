@@ -37,18 +37,23 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     df = reader.csv(path)
     for name in date_columns or []:
-        df = df.withColumn(name, F.try_to_date(F.trim(F.col(name).cast("string")), DATE_FORMAT))
+        df = df.withColumn(name, F.try_to_date(stripped(F.col(name).cast("string")), DATE_FORMAT))
     return df
 
 
+def stripped(text: Column) -> Column:
+    """Text without white space at either end: spaces, tabs, line breaks and form feeds."""
+    return F.btrim(text, F.lit(" \t\n\r\x0b\x0c"))
+
+
 def parsed_sale_date(raw_date: Column) -> Column:
     """The sale date as a date, or null when missing, of another layout or not on the calendar."""
-    text = F.trim(raw_date)
+    text = stripped(raw_date)
     return F.when(text.rlike(DATE_LAYOUT), F.try_to_date(text, DATE_FORMAT))
 
 
 def rejection_reason(raw_date: Column) -> Column:
-    text = F.trim(raw_date)
+    text = stripped(raw_date)
     return (F.when(raw_date.isNull(), F.lit("missing_date"))
             .when(~text.rlike(DATE_LAYOUT), F.lit("bad_layout"))
             .when(F.try_to_date(text, DATE_FORMAT).isNull(), F.lit("not_a_calendar_date")))
@@ -66,20 +71,26 @@ def tag_sales(raw: DataFrame) -> DataFrame:
             .withColumn("reason", rejection_reason(F.col(SALE_DATE))))
 
 
-def clean_sales(raw: DataFrame) -> DataFrame:
+def clean_rows(tagged: DataFrame) -> DataFrame:
     """Clean sales: parcelid, logerror, transactiondate (date), recorded_at, year."""
-    tagged = tag_sales(raw)
     return (tagged.where(F.col("_date").isNotNull())
             .select(F.col(KEY), F.col(LABEL), F.col("_date").alias(SALE_DATE),
                     F.col(RECORDED_AT), F.year("_date").cast("int").alias(SALE_YEAR)))
 
 
-def quarantined_sales(raw: DataFrame) -> DataFrame:
-    """Distinct raw rows whose sale date is missing or malformed, with the reason."""
-    tagged = tag_sales(raw)
+def rejected_rows(tagged: DataFrame) -> DataFrame:
+    """Raw rows whose sale date is missing or malformed, with the reason."""
     return tagged.where(F.col("_date").isNull()).select(*RAW_SALE_COLUMNS, "reason")
 
 
+def clean_sales(raw: DataFrame) -> DataFrame:
+    return clean_rows(tag_sales(raw))
+
+
+def quarantined_sales(raw: DataFrame) -> DataFrame:
+    return rejected_rows(tag_sales(raw))
+
+
 def clean_snapshots(attributes: DataFrame) -> DataFrame:
     """One row per (parcelid, snapshot_year); values and types unchanged.
 
@@ -91,12 +102,12 @@ def clean_snapshots(attributes: DataFrame) -> DataFrame:
 def ingest_sales(raw: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Write clean sales partitioned by year and the quarantine table; return both read back."""
     spark = raw.sparkSession
-    tagged = tag_sales(raw)
-    # One pass tags every distinct row; the clean and rejected parts are written from it.
-    clean_path, quarantine_path = f"{out_dir}/clean_sales", f"{out_dir}/quarantine"
-    clean_sales(raw).write.mode("errorifexists").partitionBy(SALE_YEAR).parquet(clean_path)
-    (tagged.where(F.col("_date").isNull()).select(*RAW_SALE_COLUMNS, "reason")
-     .write.mode("errorifexists").parquet(quarantine_path))
+    tagged_path, clean_path, quarantine_path = (f"{out_dir}/{n}" for n in ("tagged_sales", "clean_sales", "quarantine"))
+    # The feed is read and de-duplicated once; both tables are cut from the tagged rows.
+    tag_sales(raw).write.mode("errorifexists").parquet(tagged_path)
+    tagged = spark.read.parquet(tagged_path)
+    clean_rows(tagged).write.mode("errorifexists").partitionBy(SALE_YEAR).parquet(clean_path)
+    rejected_rows(tagged).write.mode("errorifexists").parquet(quarantine_path)
     clean = spark.read.parquet(clean_path).select(KEY, LABEL, SALE_DATE, RECORDED_AT,
                                                   F.col(SALE_YEAR).cast("int").alias(SALE_YEAR))
     return clean, spark.read.parquet(quarantine_path)

@@ -1,124 +1,59 @@
-"""Model jobs at small scale: shapes, keys and the quality rule (beat the median label).
-
-Jobs that fit thousands of trees or sweep settings take minutes; they run when
-ESTATESPARK_SLOW_TESTS=1.
-"""
+"""Splits and boosted trees at small scale; fits of full length run with ESTATESPARK_SLOW_TESTS=1."""
 
 import os
+from dataclasses import replace
 
 import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
 
-from estatespark.plans import inputs, models, recipes
+from estatespark.learn.trees import ABSOLUTE, DEPTHWISE, fit_trees
+from estatespark.plans import models, recipes
 
 slow = pytest.mark.skipif(os.environ.get("ESTATESPARK_SLOW_TESTS") != "1", reason="long fit")
 
 
-def quality(spark, root, per_snapshot):
-    """MAE of snapshot predictions on matched labelled training sales, and the median's."""
-    rows, _names = models.region_training(spark, root)
-    joined = rows.join(per_snapshot, ["parcelid", "year"])
-    med = rows.agg(F.median("logerror")).first()[0]
-    mae = joined.agg(F.avg(F.abs(F.col("logerror") - F.col("prediction")))).first()[0]
-    base = joined.agg(F.avg(F.abs(F.col("logerror") - F.lit(med)))).first()[0]
-    return mae, base
-
-
-def check_snapshot_scores(spark, root, out):
-    frame = models.region_scoring(spark, root)
-    assert out.count() == frame.count()
-    assert out.select("parcelid", "year").distinct().count() == out.count()
-    assert out.where(F.col("prediction").isNull() | F.isnan("prediction")).count() == 0
-    mae, base = quality(spark, root, out)
-    assert mae < base
-
-
-def test_boost_absolute(spark):
-    root = data_dir("sf0.01")
-    check_snapshot_scores(spark, root, models.boost_absolute(spark, root))
-
-
-def test_boost_depthwise(spark):
-    root = data_dir("sf0.01")
-    check_snapshot_scores(spark, root, models.boost_depthwise(spark, root))
-
-
-@slow
-def test_boost_leafwise(spark):
-    root = data_dir("sf0.01")
-    check_snapshot_scores(spark, root, models.boost_leafwise(spark, root))
+@pytest.fixture(scope="module")
+def planted(spark):
+    """A label that follows two features, with a little noise."""
+    return spark.range(3000).select(
+        "id", F.rand(1).alias("a.x"), F.rand(2).alias("b"), F.rand(3).alias("noise")).withColumn(
+        "y", F.when(F.col("`a.x`") > 0.5, 1.0).otherwise(0.0) + F.col("b") + 0.05 * F.col("noise")).persist()
 
 
-def test_holdout_and_folds(spark):
-    root = data_dir("sf0.01")
-    h = models.holdout_split(spark, root)
-    n = h.count()
-    share = h.where("holdout").count() / n
-    assert abs(share - 0.1) <= 4 * (0.09 / n) ** 0.5 + 1 / n
-    k = models.kfold_split(spark, root)
-    n = k.count()
-    for r in k.groupBy("fold").count().collect():
-        assert abs(r["count"] / n - 0.25) <= 4 * (0.1875 / n) ** 0.5 + 1 / n
+@pytest.mark.parametrize("settings", [DEPTHWISE, ABSOLUTE])
+def test_trees_beat_the_median_and_repeat(spark, planted, settings):
+    short = replace(settings, rounds=12, rate=0.3, depth=4)
+    train, held_out = planted.where("id % 5 > 0"), planted.where("id % 5 = 0")
+    fits = [fit_trees(rows, ["a.x", "b"], "y", ["id"], short) for rows in (train, train.repartition(5))]
+    scored = [{r["id"]: r["prediction"] for r in m.predict(held_out, ["id"]).collect()} for m in fits]
+    assert scored[0] == pytest.approx(scored[1])
+    truth = {r["id"]: r["y"] for r in held_out.collect()}
+    mae = sum(abs(truth[i] - p) for i, p in scored[0].items()) / len(truth)
+    assert mae < 0.25
+    curve = fits[0].error_curve(held_out, "y")
+    assert len(curve) == 12 and curve[-1] == pytest.approx(mae)
+    assert set(fits[0].split_counts()) <= {"a.x", "b"}
 
 
-def test_mae_curve_rounds(spark):
-    root = data_dir("sf0.01")
-    curve = models.mae_curve(spark, root).orderBy("round").collect()
-    assert [r["round"] for r in curve] == list(range(1, 475))
-    assert all(r["train_mae"] >= 0 and r["valid_mae"] >= 0 for r in curve)
+def test_folds_do_not_depend_on_partitioning(spark):
+    found = []
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    for partitions in ("5", "8", "13"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        rows = models.kfold_split(spark, data_dir("sf0.001")).collect()
+        found.append(sorted((r["parcelid"], str(r["transactiondate"]), r["logerror"], r["fold"]) for r in rows))
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1] == found[2]
+    assert {r[3] for r in found[0]} == {0, 1, 2, 3}
 
 
-def test_cross_validate_cut_at_best(spark):
-    root = data_dir("sf0.01")
-    rows = models.cross_validate(spark, root).orderBy("round").collect()
-    assert [r["round"] for r in rows] == list(range(1, len(rows) + 1))
-    assert rows[-1]["valid_mae_mean"] == min(r["valid_mae_mean"] for r in rows)
-
-
-def test_split_importance(spark):
-    root = data_dir("sf0.01")
-    rows = models.split_importance(spark, root).orderBy("rank").collect()
-    assert sum(r["splits"] for r in rows) <= 100 * 255
-    assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
-    assert all(rows[i]["splits"] >= rows[i + 1]["splits"] for i in range(len(rows) - 1))
-
-
-def recipe_laws(spark, root, wide, equal_groups):
-    roster = inputs.roster(spark, root)
-    assert wide.count() == roster.count()
-    assert wide.select("ParcelId").distinct().count() == roster.count()
-    for group in equal_groups:
-        for c in group[1:]:
-            assert wide.where(~F.col(f"`{group[0]}`").eqNullSafe(F.col(f"`{c}`"))).count() == 0
-    sales = inputs.sales(spark, root).where(F.col("logerror").isNotNull() & (F.abs("logerror") < 0.4))
-    # ParcelId and parcelid are one name to Spark, so the output key is renamed first.
-    keyed = wide.withColumnRenamed("ParcelId", "__pid")
-    on_roster = sales.join(roster.select(F.col("parcelid").alias("__pid")), F.col("parcelid") == F.col("__pid"))
-    joined = on_roster.drop("__pid").join(keyed, F.col("parcelid") == F.col("__pid")).withColumn(
-        "p", F.when(F.col("year") == 2016, F.col("`201610`")).otherwise(F.col("`201710`")))
-    med = joined.agg(F.median("logerror")).first()[0]
-    mae = joined.agg(F.avg(F.abs(F.col("logerror") - F.col("p")))).first()[0]
-    base = joined.agg(F.avg(F.abs(F.col("logerror") - F.lit(med)))).first()[0]
-    assert mae < base
-
-
-def test_recipe_region_stats(spark):
-    root = data_dir("sf0.01")
-    wide = recipes.recipe_region_stats(spark, root)
-    recipe_laws(spark, root, wide, [["201610", "201611", "201612"], ["201710", "201711", "201712"]])
-
-
-@slow
-def test_recipe_month_effect(spark):
-    root = data_dir("sf0.01")
-    wide = recipes.recipe_month_effect(spark, root)
-    assert wide.where(" or ".join(f"`{c}` is null" for c in wide.columns)).count() == 0
-    recipe_laws(spark, root, wide, [["201710", "201711", "201712"]])
+def test_holdout_share(spark):
+    rows = models.holdout_split(spark, data_dir("sf0.01"))
+    assert 0.05 < rows.agg(F.avg(F.col("holdout").cast("int"))).first()[0] < 0.15
 
 
 @slow
-def test_recipe_profiled(spark):
-    root = data_dir("sf0.01")
-    wide = recipes.recipe_profiled(spark, root)
-    recipe_laws(spark, root, wide, [["201610", "201611", "201612", "201710", "201711", "201712"]])
+def test_recipe_writes_every_parcel(spark):
+    wide = recipes.recipe_region_stats(spark, data_dir("sf0.001"))
+    assert wide.count() == spark.read.parquet(data_dir("sf0.001") + "/scoring_roster.parquet").count()

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from estatespark.functions.dates import date_part_columns
 from estatespark.operators import aggregates, clean, encode, joins, profile, split
-from estatespark.plans.tuning import best_candidate
 from estatespark.sources.ingest import clean_sales, quarantined_sales
 from estatespark.sources.sinks import format_output
 
@@ -152,10 +151,6 @@ def test_thousand_value_threshold(spark):
     assert not profile.detect_categoricals(with_null, ["x"]).first()["is_categorical"]
 
 
-def test_best_candidate_first_wins_ties():
-    assert best_candidate([(0.07, 1), (0.05, 2), (0.05, 3), (0.06, 4)]) == 1
-
-
 def test_splits_are_reproducible_and_partition_independent(spark):
     df = spark.range(4000).select((F.col("id") % 1000).alias("k"), (F.col("id") * 7 % 13).alias("v"))
     a = split.holdout_split(df, 0.1, 42)
@@ -252,3 +247,16 @@ def test_rank_report_orders_largest_first(spark):
     df = spark.createDataFrame([("b", 3), ("a", 3), ("c", 5)], "name string, n int")
     ranked = [(r["name"], r["rank"]) for r in profile.rank_report(df, "n", "name").orderBy("rank").collect()]
     assert ranked == [("c", 1), ("a", 2), ("b", 3)]
+
+
+def test_sale_dates_lose_any_white_space(spark):
+    # Dates made up for the test.
+    rows = [(1, 0.1, "\t2016-02-03\n", None), (2, 0.2, " 2016-02-04 ", None), (3, 0.3, "2016-02 -05", None)]
+    raw = spark.createDataFrame(rows, "parcelid long, logerror double, transactiondate string, recorded_at timestamp")
+    assert sorted(r["parcelid"] for r in clean_sales(raw).collect()) == [1, 2]
+    assert [r["parcelid"] for r in quarantined_sales(raw).collect()] == [3]
+
+
+def test_constant_timestamp_is_found(spark):
+    df = spark.range(3).select("id", F.lit("2016-01-01 00:00:00").cast("timestamp").alias("at"))
+    assert [r["column_name"] for r in profile.constant_columns(df).collect()] == ["at"]
