@@ -7,8 +7,8 @@ by Spark's file sink), so a replayed batch replaces its own output instead of ad
 
 Cleaning is the batch cleaning (trim, ``yyyy-MM-dd`` layout, calendar check) applied per
 row; exact repeats are dropped across the whole stream with state keyed by the four raw
-columns.  Repeats share ``recorded_at``, so a watermark on it bounds that state.  Sale
-lateness never drops a row: no watermark is set on the sale date.
+columns.  No watermark is set, so a file may arrive however late and all its rows count; the
+price is that the state keeps one key for every distinct row of the feed.
 """
 
 from __future__ import annotations
@@ -20,18 +20,15 @@ from estatespark.columns import KEY, LABEL, RECORDED_AT, SALE_DATE, SALE_YEAR, S
 from estatespark.functions.dates import month_index
 from estatespark.sources.ingest import RAW_SALE_COLUMNS, parsed_sale_date, rejection_reason
 
-DEDUP_DELAY = "7 days"
-
 
 def read_feed(spark: SparkSession, landing: str, schema, files_per_batch: int = 1) -> DataFrame:
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
             .parquet(landing))
 
 
-def tag_stream(feed: DataFrame, dedup_delay: str = DEDUP_DELAY) -> DataFrame:
+def tag_stream(feed: DataFrame) -> DataFrame:
     """Distinct raw rows across the stream, with parsed date, year and rejection reason."""
-    distinct = (feed.select(*RAW_SALE_COLUMNS).withWatermark(RECORDED_AT, dedup_delay)
-                .dropDuplicates(RAW_SALE_COLUMNS))
+    distinct = feed.select(*RAW_SALE_COLUMNS).dropDuplicates(RAW_SALE_COLUMNS)
     return (distinct.withColumn("_date", parsed_sale_date(F.col(SALE_DATE)))
             .withColumn("reason", rejection_reason(F.col(SALE_DATE))))
 
