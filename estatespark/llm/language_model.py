@@ -37,23 +37,27 @@ class Vocabulary:
         self.ids = {word: i for i, word in enumerate(words)}
         self.counts = np.array([counts.get(w, 0) for w in words], np.int64)
 
-    def sequence(self, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts in a row, an end before each, and the number of the text of each id.
+    def numbered(self, text: bytes | None) -> bytes:
+        """Ids of a text's tokens as 32-bit numbers, after an end that only serves as context."""
+        words = tokens(text)
+        return np.fromiter(map(self.ids.get, [END, *words], repeat(-1)), np.int32, len(words) + 1).tobytes()
 
-        The leading ends, which only serve as context, have the number -1.
-        """
-        ids, owners = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for i, text in enumerate(texts):
-            words = tokens(text)
-            ids.append(np.fromiter(map(self.ids.get, [END, *words], repeat(-1)), np.int64, len(words) + 1))
-            owners.append(np.r_[-1, np.full(len(words), i)])
-        return np.concatenate(ids), np.concatenate(owners)
+
+def sequence(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of numbered texts in a row, and the number of the text of each id.
+
+    The leading ends have the number -1.
+    """
+    lengths = np.array([len(t) // 4 for t in texts], np.int64)
+    owners = np.repeat(np.arange(len(texts)), lengths)
+    owners[np.cumsum(lengths) - lengths] = -1
+    return np.frombuffer(b"".join(texts), np.int32).astype(np.int64), owners
 
 
 def frequent_sets(texts: DataFrame, keys_of, least: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys that come up at least so often over all texts, in rising order, and their counts."""
 
-    def count(part: list[bytes | None]) -> dict[str, np.ndarray]:
+    def count(part: list[bytes]) -> dict[str, np.ndarray]:
         keys, n = np.unique(keys_of(part), return_counts=True)
         return {"row": np.zeros(len(keys), np.int64), "key": keys, "n": n}
 
@@ -91,14 +95,19 @@ def language_model_scores(docs: DataFrame, learn: Column, id_col: str = "doc_id"
         before = np.r_[-1, ids[:-1]]
         return np.where((owners >= 0) & (ids >= 0) & (before >= 0), before * size + ids, -1)
 
-    def pairs_in(part: list[bytes | None]) -> np.ndarray:
-        keys = pair_keys(*words.sequence(part))
+    def pairs_in(part: list[bytes]) -> np.ndarray:
+        keys = pair_keys(*sequence(part))
         return keys[keys >= 0]
 
+    names = {c: F.col(c) for c in ("id", "nameless", "learned")}
+    # Looking words up costs more than anything else, so it is done once.
+    numbered = stored(map_texts(table, names, F.col("text"), lambda part: {"text": [words.numbered(t) for t in part]},
+                                "text binary"), "numbered-texts")
+    training = numbered.where("learned").select("text")
     pairs, pair_counts = frequent_sets(training, pairs_in, least)
 
-    def triples_in(part: list[bytes | None]) -> np.ndarray:
-        ids, owners = words.sequence(part)
+    def triples_in(part: list[bytes]) -> np.ndarray:
+        ids, owners = sequence(part)
         keys, back = np.unique(pair_keys(ids, owners), return_inverse=True)
         place = np.searchsorted(pairs, keys)
         found = np.append(pairs, -2)[place] == keys
@@ -113,11 +122,11 @@ def language_model_scores(docs: DataFrame, learn: Column, id_col: str = "doc_id"
     shared = docs.sparkSession.sparkContext.broadcast((trie, words))
     opened: list[NgramTrie] = []  # one view of the buffer in each worker
 
-    def score(part: list[bytes | None]) -> dict[str, np.ndarray]:
+    def score(part: list[bytes]) -> dict[str, np.ndarray]:
         buffer, vocabulary = shared.value
         if not opened:
             opened.append(NgramTrie(buffer))
-        ids, owners = vocabulary.sequence(part)
+        ids, owners = sequence(part)
         scored = owners >= 0
         logs = opened[0].log_probabilities(ids, scored)
         own, ids = owners[scored], ids[scored]
@@ -133,13 +142,12 @@ def language_model_scores(docs: DataFrame, learn: Column, id_col: str = "doc_id"
         row, word, n = map(list, zip(*found)) if found else ([], [], [])
         return {"row": row, "word": word, "times": n}
 
-    names = {c: F.col(c) for c in ("id", "nameless")}
-    rare = map_texts(table, names, F.col("text"), rare_words, "word binary, times long") \
+    rare = map_texts(table, {c: names[c] for c in ("id", "nameless")}, F.col("text"), rare_words, "word binary, times long") \
         .join(counts.where(F.col("n") < least), "word") \
         .groupBy("id", "nameless").agg(F.sum("times").alias("rare_known"),
                                        F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_log")) \
         .toDF("rare id", "rare nameless", "rare_known", "rare_log")
-    whole = map_texts(table, names | {"learned": F.col("learned")}, F.col("text"), score,
+    whole = map_texts(numbered, names, F.col("text"), score,
                       "tokens long, known long, rare long, counts_log double, model_log double") \
         .withColumn("rows", F.count(F.lit(1)).over(Window.partitionBy("id", "nameless")))
     one = float(np.log10(total + distinct + 1))
