@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatespark.columns import LABEL, SALE_DATE, SNAPSHOT_YEAR
@@ -32,19 +32,50 @@ def region_counts(snapshots: DataFrame, levels: dict[str, str] | None = None,
 def group_stats(df: DataFrame, keys: list[str], mean_of: dict[str, str],
                 median_of: dict[str, str], approx: bool = False, accuracy: int = 10000,
                 count_as: str | None = None) -> DataFrame:
-    """One fused aggregation: means and medians of several columns per group.
+    """Means and medians of several columns per group.
 
-    Exact medians interpolate the two middle values of an even count.  Their buffer keeps
-    one entry per distinct value of a group, merged after a map-side combine; ``approx``
-    uses a quantile sketch of bounded size instead (rank error about n / accuracy).
+    Exact medians interpolate the two middle values of an even count; ``approx`` takes them
+    from a quantile sketch of bounded size instead (rank error about n / accuracy).
     """
     aggs = []
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
     aggs += [F.avg(c).alias(name) for name, c in mean_of.items()]
-    for name, c in median_of.items():
-        aggs.append((F.percentile_approx(c, 0.5, accuracy) if approx else F.median(c)).cast("double").alias(name))
-    return df.groupBy(*keys).agg(*aggs)
+    if approx:
+        return df.groupBy(*keys).agg(*aggs, *[F.percentile_approx(c, 0.5, accuracy).cast("double").alias(name)
+                                              for name, c in median_of.items()])
+    around = [F.struct(F.count(c).alias("n"), F.percentile_approx(c, [0.499, 0.501], 10000).alias("range")).alias(name)
+              for name, c in median_of.items()]
+    groups = df.groupBy(*keys).agg(*aggs, *around)
+    medians = _exact_medians(df, groups, keys, median_of)
+    same = [groups[k].eqNullSafe(medians[f"__{k}"]) for k in keys]
+    return groups.drop(*median_of).join(medians, same, "left").drop(*[f"__{k}" for k in keys])
+
+
+def _exact_medians(df: DataFrame, groups: DataFrame, keys: list[str], median_of: dict[str, str]) -> DataFrame:
+    """Exact medians per group, with the keys renamed to ``__<key>``.
+
+    ``groups`` gives for each median the number of values and a narrow range, taken from a
+    sketch, that surely holds the middle.  Values below the range are only counted, so a task
+    orders about one value in 500 of its group, however large that is.
+    """
+    renamed = [f"__{k}" for k in keys]
+    ranges = groups.select(*[F.col(k).alias(r) for k, r in zip(keys, renamed)], *median_of)
+    values = F.explode(F.array(*[
+        F.struct(F.lit(name).alias("name"), ranges[name]["n"].alias("n"), df[c].cast("double").alias("value"),
+                 ranges[name]["range"][0].alias("low"), ranges[name]["range"][1].alias("high"))
+        for name, c in median_of.items()]))
+    counted = df.join(ranges, [df[k].eqNullSafe(ranges[r]) for k, r in zip(keys, renamed)]) \
+        .select(*renamed, values.alias("v")).select(*renamed, "v.*").where("value <= high") \
+        .groupBy(*renamed, "name", "n", F.when(F.col("value") >= F.col("low"), F.col("value")).alias("value")).count()
+    up_to = F.sum("count").over(Window.partitionBy(*renamed, "name").orderBy(F.asc_nulls_first("value")))
+    ranked = counted.withColumn("up_to", up_to)
+
+    def at(name: str, rank: str) -> Column:
+        return F.min(F.when((F.col("name") == name) & (F.col("up_to") >= F.expr(rank)), F.col("value")))
+
+    return ranked.groupBy(*renamed).agg(*[
+        ((at(name, "(n + 1) div 2") + at(name, "n div 2 + 1")) / 2).alias(name) for name in median_of])
 
 
 def month_effect(clean_sales: DataFrame, date_col: str = SALE_DATE, label: str = LABEL) -> DataFrame:

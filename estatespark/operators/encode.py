@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from estatespark.session import checkpoint_root
+from estatespark.session import stored
 
 
 def code_book(df: DataFrame, columns: list[str], group_by: list[str] | None = None,
@@ -16,17 +16,23 @@ def code_book(df: DataFrame, columns: list[str], group_by: list[str] | None = No
     order: upper case before lower case, a leading space first; nothing is trimmed or
     folded.  With ``null_text`` a null is read as that text; otherwise nulls get no code.
 
-    The distinct step aggregates before the shuffle; the ranking window sees only distinct
-    values of one column, so its size is bounded by the vocabulary, not the row count.
+    Distinct values are cut into ranges, ranked inside their range and moved up by the number
+    of values in earlier ranges, so a vocabulary of any size is spread over tasks.
     """
     group_by = group_by or []
     cols = [F.col(c) for c in group_by]
     values = [(F.coalesce(F.col(c), F.lit(null_text)) if null_text is not None else F.col(c)).alias(c)
               for c in columns]
     long = df.select(*cols, *values).unpivot(group_by, columns, "column_name", "value")
-    distinct = long.where(F.col("value").isNotNull()).distinct()
-    w = Window.partitionBy(*group_by, "column_name").orderBy("value")
-    return distinct.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
+    book = [*group_by, "column_name"]
+    ranges = stored(long.where(F.col("value").isNotNull()).distinct()
+                    .repartitionByRange(*book, "value").withColumn("__range", F.spark_partition_id()), "code-ranges")
+    earlier = Window.partitionBy(*book).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranges.groupBy(*book, "__range").count() \
+        .withColumn("__start", F.coalesce(F.sum("count").over(earlier), F.lit(0))).drop("count")
+    inside = F.row_number().over(Window.partitionBy(*book, "__range").orderBy("value"))
+    return ranges.join(starts, [*book, "__range"]) \
+        .select(*book, "value", (F.col("__start") + inside - 1).cast("int").alias("code"))
 
 
 def apply_code_book(df: DataFrame, book: DataFrame, columns: list[str],
@@ -37,8 +43,7 @@ def apply_code_book(df: DataFrame, book: DataFrame, columns: list[str],
     part when its measured size is small and shuffles it otherwise.
     """
     group_by = group_by or []
-    checkpoint_root(df.sparkSession)
-    book = book.checkpoint()
+    book = stored(book, "code-book")
     out = df
     for c in columns:
         lookup = (book.where(F.col("column_name") == F.lit(c))

@@ -7,10 +7,11 @@ columns on the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from estatespark.columns import KEY, SNAPSHOT_YEAR, attribute_columns
 from estatespark.functions.scalars import plain_text
 
 # Name parts that mark a count or area column as numeric rather than a category.
@@ -150,3 +151,24 @@ def check_shape(df: DataFrame, expected_rows: int | None = None,
     if expected_columns is not None and list(df.columns) != list(expected_columns):
         raise AssertionError(f"expected columns {expected_columns}, found {df.columns}")
     return report
+
+
+def attribute_changes(snapshots: DataFrame, before: int, after: int) -> DataFrame:
+    """How each attribute changed between two snapshot years, over the parcels that have both.
+
+    Each parcel counts once for a column: ``filled`` (a value only later), ``emptied`` (a value
+    only before), ``changed`` (two different values) or ``same`` (equal values, or none).
+    """
+    attrs = attribute_columns(snapshots)
+    sides = [snapshots.where(F.col(SNAPSHOT_YEAR) == year).select(
+        KEY, *[F.col(c).alias(f"{side} {c}") for c in attrs]) for side, year in (("old", before), ("new", after))]
+    count = lambda condition: F.count(F.when(condition, 1))
+
+    def changes(name: str) -> Column:
+        old, new = F.col(f"old {name}"), F.col(f"new {name}")
+        return F.struct(F.lit(name).alias("column_name"), F.count(F.lit(1)).alias("parcels"),
+                        count(old.isNull() & new.isNotNull()).alias("filled"),
+                        count(old.isNotNull() & new.isNull()).alias("emptied"),
+                        count(old != new).alias("changed"), count(old.eqNullSafe(new)).alias("same"))
+
+    return sides[0].join(sides[1], KEY).agg(F.array(*map(changes, attrs)).alias("all")).select(F.inline("all"))

@@ -32,6 +32,7 @@ from estatespark.operators.encode import apply_code_book, code_book
 from estatespark.operators.joins import expand_horizons, join_group_lookup, join_month_effect
 from estatespark.operators.profile import (constant_columns, detect_categoricals,
                                            sparse_columns)
+from estatespark.session import stored
 
 # Columns derived per snapshot year by the region-statistics recipe, in output order.
 REGION_DERIVED = ["N-zip_count", "N-city_count", "N-GarPoolAC", "mean_area", "med_year",
@@ -54,10 +55,11 @@ def per_year_code_book(snapshots: DataFrame) -> DataFrame:
 def region_snapshot_features(snapshots: DataFrame, approx_medians: bool = False) -> DataFrame:
     """Per snapshot row: filled, per-year coded attributes plus the derived region features."""
     attrs = attribute_columns(snapshots)
-    filled = filled_snapshots(snapshots)
+    filled = stored(filled_snapshots(snapshots), "filled-snapshots")
     texts = string_columns(filled, attrs)
     book = code_book(filled, texts, group_by=[SNAPSHOT_YEAR])
-    coded = apply_code_book(filled, book, texts, group_by=[SNAPSHOT_YEAR])
+    # The derived features below read the coded rows five times.
+    coded = stored(apply_code_book(filled, book, texts, group_by=[SNAPSHOT_YEAR]), "coded-snapshots")
     zips = coded.groupBy(SNAPSHOT_YEAR, "regionidzip").agg(F.count(F.lit(1)).alias("N-zip_count"))
     cities = coded.groupBy(SNAPSHOT_YEAR, "regionidcity").agg(F.count(F.lit(1)).alias("N-city_count"))
     hoods = group_stats(coded, [SNAPSHOT_YEAR, "regionidneighborhood"],

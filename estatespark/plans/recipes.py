@@ -17,7 +17,7 @@ from estatespark.plans import features as feat
 from estatespark.plans import inputs, models
 from estatespark.session import new_run_dir
 from estatespark.sources.ingest import ingest_sales, ingest_snapshots, read_table
-from estatespark.sources.sinks import write_output
+from estatespark.sources.sinks import check_output, require_shape, write_output
 
 
 def recipe_region_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -31,5 +31,5 @@ def recipe_region_stats(spark: SparkSession, root: str) -> DataFrame:
     route_by_vintage(inputs.roster(spark, root), per_snapshot, "prediction") \
         .write.mode("errorifexists").parquet(f"{out_dir}/predictions")
     wide = spark.read.parquet(f"{out_dir}/predictions")
-    write_output(wide, out_dir)
+    require_shape(check_output(spark, write_output(wide, out_dir), inputs.roster(spark, root)))
     return wide

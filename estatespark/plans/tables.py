@@ -149,6 +149,11 @@ def null_profile(spark: SparkSession, root: str) -> DataFrame:
         SNAPSHOT_YEAR, "column_name", "nulls", "rows", "null_percent", "rank")
 
 
+def snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Whether 2016 attributes can stand in for 2017: changes of every attribute in between."""
+    return profile.attribute_changes(inputs.snapshots(spark, root), 2016, 2017)
+
+
 def zip_city_counts(spark: SparkSession, root: str) -> DataFrame:
     return aggregates.region_counts(inputs.snapshots(spark, root))
 

@@ -13,11 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from estatespark.columns import KEY, LABEL, RECORDED_AT, SALE_DATE, SALE_YEAR, SNAPSHOT_YEAR
+from estatespark.operators.joins import join_attributes
 
 # A valid sale date reads yyyy-MM-dd after trimming: four, two and two digits.
 DATE_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 DATE_FORMAT = "yyyy-MM-dd"
 
+# Attributes that are text; all others are numbers.
+TEXT_ATTRIBUTES = ["hashottuborspa", "propertycountylandusecode", "propertyzoningdesc", "fireplaceflag",
+                   "taxdelinquencyflag"]
+
 RAW_SALE_COLUMNS = [KEY, LABEL, SALE_DATE, RECORDED_AT]
 
 
@@ -41,6 +46,23 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return df
 
 
+def read_text_table(spark: SparkSession, paths: list[str], line_breaks: bool = True) -> DataFrame:
+    """Read sales or snapshots from comma-separated UTF-8 files with header lines.
+
+    Types follow from the column names, never from the values.  Quotes inside a quoted value
+    are doubled, and a quoted value may hold commas, backslashes and line breaks.  Nothing
+    between two commas is null; ``""`` is the empty text.  A number or time that can't be read
+    raises an error.  Where no value holds a line break, ``line_breaks=False`` lets Spark split
+    large files over tasks.
+    """
+    # Spark reads both kinds of empty value as null unless null has a text of its own: a NUL character.
+    text = spark.read.options(header=True, nullValue="\0", multiLine=line_breaks, lineSep="\n", escape='"',
+                              ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(paths)
+    known = {KEY: "bigint", SNAPSHOT_YEAR: "int", RECORDED_AT: "timestamp", SALE_DATE: "string",
+             **dict.fromkeys(TEXT_ATTRIBUTES, "string")}
+    return text.select(*[F.col(c).cast(known.get(c, "double")).alias(c) for c in text.columns])
+
+
 def stripped(text: Column) -> Column:
     """Text without white space at either end: spaces, tabs, line breaks and form feeds."""
     return F.btrim(text, F.lit(" \t\n\r\x0b\x0c"))
@@ -121,3 +143,14 @@ def ingest_snapshots(attributes: DataFrame, out_dir: str) -> DataFrame:
     back = spark.read.parquet(path)
     return back.select(*[F.col(c).cast("int").alias(c) if c == SNAPSHOT_YEAR else F.col(c)
                          for c in attributes.columns])
+
+
+def ingest_text_files(spark: SparkSession, sales_paths: list[str], snapshot_paths: list[str],
+                      out_dir: str) -> DataFrame:
+    """Clean sales with the attributes of their own year, from delimited text files alone.
+
+    Writes clean sales, the quarantine of sales without a valid date, and clean snapshots
+    under ``out_dir``.
+    """
+    sales, _quarantine = ingest_sales(read_text_table(spark, sales_paths), out_dir)
+    return join_attributes(sales, ingest_snapshots(read_text_table(spark, snapshot_paths), out_dir))

@@ -260,3 +260,32 @@ def test_sale_dates_lose_any_white_space(spark):
 def test_constant_timestamp_is_found(spark):
     df = spark.range(3).select("id", F.lit("2016-01-01 00:00:00").cast("timestamp").alias("at"))
     assert [r["column_name"] for r in profile.constant_columns(df).collect()] == ["at"]
+
+
+@pytest.mark.parametrize("rows", [1, 2, 5, 30_000, 30_001])
+def test_exact_medians_equal_spark(spark, rows):
+    # A group without a key holds most rows; half of the values are one value.
+    df = spark.range(rows).select(
+        F.when(F.col("id") % 10 == 0, F.col("id") % 3).alias("k"),
+        F.when(F.rand(1) < 0.5, F.lit(0.0)).otherwise(F.randn(2)).alias("tied"),
+        F.when(F.rand(3) < 0.9, F.exp(F.randn(4) * 9)).alias("wide"), F.lit(None).cast("double").alias("none")).cache()
+    names = {"a": "tied", "b": "wide", "c": "none"}
+    got = aggregates.group_stats(df, ["k"], {"mean": "tied"}, names, count_as="rows").select("k", "rows", *names)
+    want = df.groupBy("k").agg(F.count(F.lit(1)), *[F.median(c) for c in names.values()])
+    assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, map(tuple, want.collect())))
+
+
+def test_code_book_ranks_over_many_ranges(spark):
+    df = spark.range(5000).select((F.col("id") % 2).alias("y"), F.hex("id").alias("c"))
+    book = encode.code_book(df, ["c"], group_by=["y"]).collect()
+    for year in (0, 1):
+        values = sorted(f"{i:X}" for i in range(year, 5000, 2))
+        assert {r["value"]: r["code"] for r in book if r["y"] == year} == {v: i for i, v in enumerate(values)}
+
+
+def test_attribute_changes(spark):
+    pairs = [(1.0, 1.0), (1.0, 2.0), (None, 1.0), (1.0, None), (None, None)]
+    rows = [(i, year, pair[j]) for i, pair in enumerate(pairs) for j, year in enumerate((2016, 2017))]
+    df = spark.createDataFrame([*rows, (9, 2016, 5.0)], "parcelid long, snapshot_year int, taxamount double")
+    assert [tuple(r) for r in profile.attribute_changes(df, 2016, 2017).collect()] == [("taxamount", 5, 1, 1, 1, 2)]
+    assert [tuple(r) for r in profile.attribute_changes(df.limit(0), 2016, 2017).collect()] == [("taxamount", 0, 0, 0, 0, 0)]
