@@ -25,13 +25,22 @@ _WORD = re.compile(rb"\s*\S+\s*|\s+")
 #: Sentences of more bytes than this are cut behind , ; or : and, if that isn't enough, behind one
 #: word in eight, chosen by the word itself so that equal passages are cut alike.
 LONG_SENTENCE = 60
+#: An odd factor and its inverse modulo 2^64, for hashes of consecutive sentences.
+FACTOR = 0x9E3779B97F4A7C17
+INVERSE = pow(FACTOR, -1, 1 << 64)
+_ends_part: dict[bytes, bool] = {}
 
 
 def at_chosen_words(clause: bytes) -> list[bytes]:
+    if len(_ends_part) > 500_000:
+        _ends_part.clear()
     parts, start, at = [], 0, 0
     for word in _WORD.findall(clause):
         at += len(word)
-        if zlib.crc32(b" ".join(alnum_words(word))) % 8 == 0:
+        ends = _ends_part.get(word)
+        if ends is None:
+            ends = _ends_part[word] = zlib.crc32(b" ".join(alnum_words(word))) % 8 == 0
+        if ends:
             parts.append(clause[start:at])
             start = at
     return [*parts, clause[start:]] if start < len(clause) else parts
@@ -46,21 +55,27 @@ def sentences(text: bytes | None) -> list[bytes]:
     return parts
 
 
-def span_hashes(parts: list[bytes], run: int, min_words: int) -> list[tuple[int, int, int]]:
-    """(hash, start, end) of the span that each sentence starts, as byte positions in the text.
+def span_hashes(parts: list[bytes], run: int, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and place of the span that each sentence starts.
 
-    Sentences without a word neither start nor count in a span.  Case and punctuation don't matter.
+    A place is packed as start byte * 2^32 + end byte.  Sentences without a word neither start nor
+    count in a span.  Case and punctuation don't matter.  The hash of a span is a polynomial of
+    its sentences' hashes, so running sums give it without reading the sentences again.
     """
-    at = np.cumsum([0, *map(len, parts)]).tolist()
-    worded = [(at[i], at[i + 1], words) for i, words in enumerate(map(alnum_words, parts)) if words]
-    if len(worded) < run:
-        return []
-    counts = np.cumsum([0, *(len(w) for _, _, w in worded)])
-    joined = [b" ".join(w) for _, _, w in worded]
-    starts = np.arange(len(worded))
-    ends = np.maximum(starts + run, np.searchsorted(counts, counts[:-1] + min_words))
-    return [(xxhash.xxh3_64_intdigest(b"\n".join(joined[a:b])) - (1 << 63), worded[a][0], worded[b - 1][1])
-            for a, b in zip(starts.tolist(), ends.tolist()) if b <= len(worded)]
+    words = list(map(alnum_words, parts))
+    counts = np.fromiter(map(len, words), np.int64, len(words))
+    worded = np.flatnonzero(counts)
+    ends = np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)))[worded]
+    totals = np.r_[0, np.cumsum(counts[worded])]
+    first = np.arange(len(worded))
+    after = np.maximum(first + run, np.searchsorted(totals, totals[:-1] + min_words))
+    first, after = first[after <= len(worded)], after[after <= len(worded)]
+    hashes = np.fromiter((xxhash.xxh3_64_intdigest(b" ".join(w)) for w in words if w), np.uint64, len(worded))
+    powers, inverses = (np.cumprod(np.r_[np.uint64(1), np.full(len(worded), f, np.uint64)]) for f in (FACTOR, INVERSE))
+    sums = np.r_[np.uint64(0), np.cumsum(hashes * powers[:-1])]
+    spans = (sums[after] - sums[first]) * inverses[first]
+    starts = ends - np.fromiter((len(parts[i]) for i in worded), np.int64, len(worded))
+    return spans.view(np.int64), starts[first] << 32 | ends[after - 1]
 
 
 def repeated_places(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -72,9 +87,10 @@ def repeated_places(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     are joined back, so a passage that stands in very many documents loads no single task.
     """
 
-    def spans(part: list[bytes | None]) -> dict[str, list]:
-        found = [(row, *span) for row, text in enumerate(part) for span in span_hashes(sentences(text), run, min_words)]
-        return {"row": [f[0] for f in found], "span": [f[1] for f in found], "place": [f[2] << 32 | f[3] for f in found]}
+    def spans(part: list[bytes | None]) -> dict[str, np.ndarray]:
+        hashes, found = zip(*[span_hashes(sentences(text), run, min_words) for text in part])
+        return {"row": np.repeat(np.arange(len(part)), [len(h) for h in hashes]),
+                "span": np.concatenate(hashes), "place": np.concatenate(found)}
 
     places = map_texts(docs.where(quoted(id_col).isNotNull()), {"id": quoted(id_col)}, quoted(text_col), spans,
                        "span long, place long")
