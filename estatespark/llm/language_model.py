@@ -1,27 +1,34 @@
-"""Language-model scores of texts from the word n-grams of a corpus.
+"""Language-model scores of texts from all words, pairs and triples of words of a corpus.
 
-Counting goes level by level.  All words are counted; then pairs of frequent words; then triples
-whose two pairs are frequent.  Frequent means a fixed share of all tokens, so no level of the
-model can hold more n-grams than one divided by that share, however large the corpus is, and the
-model may be sent to every task.  Words below the share keep their exact counts in a table that
-is joined to the words of the texts.
+No n-gram is left out and no task holds the whole model.  Texts are dealt into chunks of bounded
+size.  Each chunk lists its distinct n-grams with the times they occur in learned texts.  The lists
+are split by n-gram into shards; a shard adds the counts up and answers every chunk with the totals
+of what it listed.  A chunk then scores its texts from these totals alone.
+
+N-grams are known by 64-bit hashes.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from itertools import repeat
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from estatespark.llm.ngram_trie import NgramTrie, build_trie
-from estatespark.llm.texts import LOWER_ASCII, map_texts, quoted, stored, tally_words
+from estatespark.llm.texts import LOWER_ASCII, prepare, quoted, stored
 
 #: The token that ends every text.  No word is empty.
 END = b""
+#: Bytes of text in one chunk, about; bounds the memory of a task.
+CHUNK_BYTES = 8 << 20
+#: Shards of a small corpus; a larger one has as many as chunks.
+LEAST_SHARDS = 128
+#: Occurrences of a context that weigh as much as the shorter context.
+PRIOR = 200.0
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def tokens(text: bytes | None) -> list[bytes]:
@@ -29,47 +36,94 @@ def tokens(text: bytes | None) -> list[bytes]:
     return [*text.translate(LOWER_ASCII).split(), END] if text else [END]
 
 
-class Vocabulary:
-    """Ids of the frequent words; the end has id 0, any other word -1."""
+def followed(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Hashes of n-grams from those of their contexts and last words."""
+    mixed = ((context ^ (context >> np.uint64(31))) * _MIX + word) * _MIX
+    return (mixed ^ (mixed >> np.uint64(32))) * _MIX
 
-    def __init__(self, counts: dict[bytes, int]):
-        words = [END, *sorted(w for w in counts if w != END)]
-        self.ids = {word: i for i, word in enumerate(words)}
-        self.counts = np.array([counts.get(w, 0) for w in words], np.int64)
 
-    def numbered(self, text: bytes | None) -> bytes:
-        """Ids of a text's tokens as 32-bit numbers, after an end that only serves as context."""
-        words = tokens(text)
-        return np.fromiter(map(self.ids.get, [END, *words], repeat(-1)), np.int32, len(words) + 1).tobytes()
+class Chunk:
+    """The n-grams of some texts.
 
+    ``keys`` are the distinct n-grams in rising order, with the length in the lowest two bits.
+    ``places`` says for the word, pair and triple that end at each token which key they are.  The
+    end also stands before each text, so the first token has a pair; in place of a triple, which it
+    doesn't have, it repeats the pair.
+    """
 
-def sequence(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of numbered texts in a row, and the number of the text of each id.
+    def __init__(self, texts: list[bytes | None]):
+        words = list(map(tokens, texts))
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        self.last = np.cumsum(lengths) - 1
+        self.first = self.last + 1 - lengths
+        self.owners = np.repeat(np.arange(len(texts)), lengths)
+        word = np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(words)), np.uint64, len(self.owners))
+        before = np.roll(word, 1)
+        before[self.first] = word[self.last]
+        pair = followed(before, word)
+        grams = np.stack([word, pair, followed(np.roll(pair, 1), word)])
+        grams = grams & ~np.uint64(3) | np.arange(1, 4, dtype=np.uint64)[:, None]
+        grams[2, self.first] = grams[1, self.first]
+        self.keys, places = np.unique(grams, return_inverse=True)
+        self.places = places.reshape(grams.shape)
+
+    def counts(self, learned: np.ndarray) -> np.ndarray:
+        """How often each key occurs in the learned texts."""
+        counted = np.tile(learned[self.owners], (3, 1))
+        counted[2, self.first] = False
+        return np.bincount(self.places[counted], minlength=len(self.keys))
+
+    def cuts(self, shards: int) -> np.ndarray:
+        """Where the keys of each shard start, and the end."""
+        shard = (self.keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
+        return np.searchsorted(shard, np.arange(shards + 1, dtype=np.uint64))
 
-    The leading ends have the number -1.
-    """
-    lengths = np.array([len(t) // 4 for t in texts], np.int64)
-    owners = np.repeat(np.arange(len(texts)), lengths)
-    owners[np.cumsum(lengths) - lengths] = -1
-    return np.frombuffer(b"".join(texts), np.int32).astype(np.int64), owners
 
+def packed(counts: np.ndarray) -> bytes:
+    """64-bit counts with their first bytes together, then the second ones: small counts compress well."""
+    return counts.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
 
-def frequent_sets(texts: DataFrame, keys_of, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys that come up at least so often over all texts, in rising order, and their counts."""
 
-    def count(part: list[bytes]) -> dict[str, np.ndarray]:
-        keys, n = np.unique(keys_of(part), return_counts=True)
-        return {"row": np.zeros(len(keys), np.int64), "key": keys, "n": n}
+def unpacked(counts: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(counts, np.uint8).reshape(8, -1).T).view(np.int64)[:, 0]
 
-    table = map_texts(texts, {}, F.col("text"), count, "key long, n long", slice_rows=4096) \
-        .groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least).toArrow()
-    keys, n = table["key"].to_numpy(), table["n"].to_numpy()
-    order = np.argsort(keys)
-    return keys[order], n[order]
+
+def add_up(lists: pa.Table) -> pa.Table:
+    """Answer each chunk's list of one shard with total counts.
+
+    One more row, without a chunk, has the number of distinct learned words and their total count.
+    """
+    parts = [np.frombuffer(k, np.uint64) for k in lists["keys"].to_pylist()]
+    keys, places = np.unique(np.concatenate(parts), return_inverse=True)
+    totals = np.zeros(len(keys), np.int64)
+    np.add.at(totals, places, np.concatenate([unpacked(c) for c in lists["counts"].to_pylist()]))
+    words = totals[keys & np.uint64(3) == 1]
+    answers = np.split(totals[places], np.cumsum([len(p) for p in parts])[:-1])
+    return pa.table({
+        "chunk": pa.array([*lists["chunk"].to_pylist(), None], pa.int64()),
+        "shard": pa.array([*lists["shard"].to_pylist(), None], pa.int64()),
+        "counts": pa.array([*map(packed, answers), None], pa.binary()),
+        "words": pa.array([0] * len(parts) + [np.count_nonzero(words)], pa.int64()),
+        "tokens": pa.array([0] * len(parts) + [words.sum()], pa.int64())})
+
+
+def log_probabilities(chunk: Chunk, counts: np.ndarray, total: int, distinct: int) -> tuple[np.ndarray, np.ndarray]:
+    """log10 probability of each token by itself, and after the one or two before it.
+
+    The first adds one to every word's count; all unseen words share one count.  Each longer context
+    mixes its relative frequencies with the shorter one's probabilities, which weigh as much as
+    ``PRIOR`` occurrences, so the probabilities after any context sum to one.
+    """
+    word, pair, triple = counts[chunk.places]
+    triple[chunk.first] = 0
+    before, two_before = np.roll(word, 1), np.roll(pair, 1)
+    before[chunk.first], two_before[chunk.first] = word[chunk.last], 0
+    alone = (word + 1) / (total + distinct + 1)
+    after_one = (pair + PRIOR * alone) / (before + PRIOR)
+    return np.log10(alone), np.log10((triple + PRIOR * after_one) / (two_before + PRIOR))
 
 
-def language_model_scores(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text",
-                          frequent_share: float = 1e-6) -> DataFrame:
+def language_model_scores(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every text with a trigram model learned from the rows where ``learn`` is true.
 
     Returns the id, ``learned``, ``n_tokens``, ``n_known`` (tokens that occur in learned texts),
@@ -77,85 +131,42 @@ def language_model_scores(docs: DataFrame, learn: Column, id_col: str = "doc_id"
     the whole text; the first adds one to every word's count and ignores context.  Null counts
     as the empty text, which has one token, its end.  A null ``learn`` is false.  Repeated rows
     and null ids keep a row each, and every learned row counts.  With nothing to learn from, every
-    score is 0.  Other columns are left out.
+    score is 0.  Other columns are left out.  ``docs`` is read more than once and must give the same
+    rows each time.
     """
-    table = docs.select(quoted(id_col).alias("id"), quoted(text_col).alias("text"),
-                        F.coalesce(learn, F.lit(False)).alias("learned"),
-                        F.when(quoted(id_col).isNull(), F.xxhash64(quoted(text_col))).alias("nameless"))
-    training = table.where("learned").select("text")
-    counts = stored(tally_words(training, F.col("text"), tokens), "word-counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    least = max(1, int(np.ceil(frequent_share * total)))
-    frequent = counts.where(F.col("n") >= least).toArrow()
-    words = Vocabulary(dict(zip(frequent["word"].to_pylist(), frequent["n"].to_pylist())))
-    size = len(words.ids)
-
-    def pair_keys(ids: np.ndarray, owners: np.ndarray) -> np.ndarray:
-        """Key of the pair that ends at each place, or -1."""
-        before = np.r_[-1, ids[:-1]]
-        return np.where((owners >= 0) & (ids >= 0) & (before >= 0), before * size + ids, -1)
-
-    def pairs_in(part: list[bytes]) -> np.ndarray:
-        keys = pair_keys(*sequence(part))
-        return keys[keys >= 0]
-
-    names = {c: F.col(c) for c in ("id", "nameless", "learned")}
-    # Looking words up costs more than anything else, so it is done once.
-    numbered = stored(map_texts(table, names, F.col("text"), lambda part: {"text": [words.numbered(t) for t in part]},
-                                "text binary"), "numbered-texts")
-    training = numbered.where("learned").select("text")
-    pairs, pair_counts = frequent_sets(training, pairs_in, least)
-
-    def triples_in(part: list[bytes]) -> np.ndarray:
-        ids, owners = sequence(part)
-        keys, back = np.unique(pair_keys(ids, owners), return_inverse=True)
-        place = np.searchsorted(pairs, keys)
-        found = np.append(pairs, -2)[place] == keys
-        pair = np.where(found, place, -1)[back]
-        context = np.r_[-1, pair[:-1]]
-        return (context * size + ids)[(pair >= 0) & (context >= 0)]
-
-    triples, triple_counts = frequent_sets(training, triples_in, least)
-    middle = pairs[triples // size] if len(triples) else triples
-    trie = build_trie(words.counts, (np.c_[pairs // size, pairs % size], pair_counts),
-                      (np.c_[middle // size, middle % size, triples % size], triple_counts), total, distinct)
-    shared = docs.sparkSession.sparkContext.broadcast((trie, words))
-    opened: list[NgramTrie] = []  # one view of the buffer in each worker
-
-    def score(part: list[bytes]) -> dict[str, np.ndarray]:
-        buffer, vocabulary = shared.value
-        if not opened:
-            opened.append(NgramTrie(buffer))
-        ids, owners = sequence(part)
-        scored = owners >= 0
-        logs = opened[0].log_probabilities(ids, scored)
-        own, ids = owners[scored], ids[scored]
-        seen = np.where(ids >= 0, vocabulary.counts[ids], 0)
-        add = lambda values: np.bincount(own, values, len(part))
-        return {"tokens": add(None), "known": add(seen > 0).astype(np.int64), "rare": add(ids < 0).astype(np.int64),
-                "counts_log": add(np.log10(seen + 1.0)), "model_log": add(logs[scored])}
-
-    def rare_words(part: list[bytes | None]) -> dict[str, list]:
-        ids = shared.value[1].ids
-        found = [(row, word, n) for row, text in enumerate(part)
-                 for word, n in Counter([w for w in tokens(text) if w not in ids]).items()]
-        row, word, n = map(list, zip(*found)) if found else ([], [], [])
-        return {"row": row, "word": word, "times": n}
-
-    rare = map_texts(table, {c: names[c] for c in ("id", "nameless")}, F.col("text"), rare_words, "word binary, times long") \
-        .join(counts.where(F.col("n") < least), "word") \
-        .groupBy("id", "nameless").agg(F.sum("times").alias("rare_known"),
-                                       F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_log")) \
-        .toDF("rare id", "rare nameless", "rare_known", "rare_log")
-    whole = map_texts(numbered, names, F.col("text"), score,
-                      "tokens long, known long, rare long, counts_log double, model_log double") \
-        .withColumn("rows", F.count(F.lit(1)).over(Window.partitionBy("id", "nameless")))
-    one = float(np.log10(total + distinct + 1))
-    rare_log = F.coalesce(F.col("rare_log") / F.col("rows"), F.lit(0.0))
-    return whole.join(rare, F.col("id").eqNullSafe(F.col("rare id"))
-                      & F.col("nameless").eqNullSafe(F.col("rare nameless")), "left").select(
-        F.col("id").alias(id_col), "learned", F.col("tokens").alias("n_tokens"),
-        (F.col("known") + F.coalesce(F.col("rare_known") / F.col("rows"), F.lit(0))).cast("long").alias("n_known"),
-        F.lit(int(total)).cast("long").alias("train_tokens"),
-        (F.col("counts_log") + rare_log - F.col("tokens") * F.lit(one)).alias("unigram_score"),
-        (F.col("model_log") + rare_log - F.col("rare") * F.lit(one)).alias("score"))
+    prepare(docs.sparkSession)
+    table = docs.select(quoted(id_col).alias("id"), quoted(text_col).cast("binary").alias("text"),
+                        F.coalesce(learn, F.lit(False)).alias("learned"))
+    size = table.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    chunks = 1 + size // CHUNK_BYTES
+    shards = max(LEAST_SHARDS, chunks)
+    dealt = table.withColumn("chunk", F.pmod(F.xxhash64("id", "text"), F.lit(chunks))).groupBy("chunk")
+
+    def list_grams(rows: pa.Table) -> pa.Table:
+        chunk = Chunk(rows["text"].to_pylist())
+        counts, cuts = chunk.counts(rows["learned"].to_numpy()), chunk.cuts(shards)
+        used = np.flatnonzero(np.diff(cuts))
+        return pa.table({
+            "chunk": pa.array([rows["chunk"][0].as_py()] * len(used), pa.int64()), "shard": pa.array(used, pa.int64()),
+            "keys": pa.array([chunk.keys[cuts[s]:cuts[s + 1]].tobytes() for s in used], pa.binary()),
+            "counts": pa.array([packed(counts[cuts[s]:cuts[s + 1]]) for s in used], pa.binary())})
+
+    answers = stored(dealt.applyInArrow(list_grams, "chunk long, shard long, keys binary, counts binary")
+                     .groupBy("shard").applyInArrow(add_up, "chunk long, shard long, counts binary, words long, tokens long"),
+                     "ngram-counts")
+    total, distinct = answers.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
+
+    def score(rows: pa.Table, found: pa.Table) -> pa.Table:
+        chunk = Chunk(rows["text"].to_pylist())
+        counts = np.concatenate([unpacked(c) for c in found.sort_by("shard")["counts"].to_pylist()])
+        alone, in_context = log_probabilities(chunk, counts, total, distinct)
+        add = lambda values: np.bincount(chunk.owners, values, rows.num_rows)
+        return pa.table({
+            "id": rows["id"], "learned": rows["learned"], "n_tokens": add(None),
+            "n_known": add(counts[chunk.places[0]] > 0).astype(np.int64),
+            "train_tokens": np.full(rows.num_rows, total), "unigram_score": add(alone), "score": add(in_context)})
+
+    kind = table.schema["id"].dataType.simpleString()
+    return dealt.cogroup(answers.where("chunk is not null").select("chunk", "shard", "counts").groupBy("chunk")).applyInArrow(
+        score, f"id {kind}, learned boolean, n_tokens long, n_known long, train_tokens long, "
+               "unigram_score double, score double").withColumnRenamed("id", id_col)

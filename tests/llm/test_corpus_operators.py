@@ -183,6 +183,15 @@ def test_model_sums_to_one_and_counts_are_exact(spark):
     assert got[21]["score"] < 0 and all(np.isfinite(r["score"]) for r in got.values())
 
 
+def test_rare_triples_count_in_a_large_corpus(spark):
+    filler = [(i, "the same words " * 50_000) for i in range(10)]
+    rows = [*filler, (10, "one two three"), (11, "two four"), (20, "one two three"), (21, "three two one"), (22, "one two four")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: r for r in language_model_scores(docs, F.col("doc_id") < 20).collect()}
+    assert got[20]["train_tokens"] == 1_500_017 and got[20]["unigram_score"] == pytest.approx(got[21]["unigram_score"])
+    assert got[20]["score"] > got[22]["score"] + 0.3 and got[22]["score"] > got[21]["score"] + 3
+
+
 def test_shares_and_budgets():
     assert share_out(100, {"a": 1, "b": 1, "c": 2}, {"a": 10, "b": 100, "c": 100}) == pytest.approx({"a": 10, "b": 30, "c": 60})
     tokens = {("x", "1"): 10, ("x", "2"): 100, ("y", "1"): 1000}
