@@ -26,10 +26,11 @@ DOMAINS = {
     "forum": ("src15", "src16", "src17", "src18", "src19"),
 }
 
-#: Target shares in the training mix, by place in the tree of domain, language and source.
-#: Nodes without one follow their size.
+#: Relative weights in the training mix, by place in the tree of domain, language and source.
+#: Every domain has one, also that of unlisted and missing sources.  Languages and sources without
+#: one follow their size.
 MIX_WEIGHTS = {
-    ("web",): 0.4, ("reference",): 0.3, ("news",): 0.2, ("forum",): 0.1,
+    ("web",): 0.4, ("reference",): 0.3, ("news",): 0.2, ("forum",): 0.1, ("other",): 0.1,
     ("web", "en"): 0.5, ("news", "en"): 0.5, ("reference", "en"): 0.5, ("forum", "en"): 0.5,
 }
 

@@ -16,6 +16,7 @@ from estatespark.llm.language_model import language_model_scores
 from estatespark.llm.licenses import license_scan
 from estatespark.llm.mixture import leaf_budgets, mix_sources, share_out
 from estatespark.llm.near_duplicates import near_duplicates
+from estatespark.llm.queries import MIX_WEIGHTS, with_domain
 from estatespark.llm.repeated_spans import drop_repeated_spans, sentences
 from estatespark.llm.rules import WEB_TEXT, ablations, passes, rule_ledger
 from estatespark.llm.texts import alnum_words
@@ -210,3 +211,20 @@ def test_mixture_fills_its_budgets(spark):
         tokens[r["source"]] += r["n_tokens"]
     assert tokens["small"] == 2 * small and 0 <= 0.6 * total - 2 * small - tokens["big"] < 8 and tokens[""] == 0
     assert mixed.select("doc_id", "epoch").distinct().count() == mixed.count()
+
+
+def test_documents_of_unlisted_sources_are_mixed(spark):
+    def tokens_by_source(listed):
+        sources = ["src0"] * listed + [None] * 100 + ["src99"] * 100
+        docs = spark.createDataFrame([(i, "w " * 10, "en", s) for i, s in enumerate(sources)],
+                                     "doc_id long, text string, lang string, source string")
+        found = Counter()
+        for r in mix_sources(with_domain(docs), ["domain", "lang", "source"], MIX_WEIGHTS).collect():
+            found[r["source"]] += r["n_tokens"]
+        return found
+
+    plenty = tokens_by_source(800)
+    assert plenty[""] > 0 and plenty["src99"] > 0 and plenty["src0"] > plenty[""] + plenty["src99"]
+    # Four epochs of the listed source hold 400 of the 1,050 tokens wanted.
+    short = tokens_by_source(10)
+    assert short["src0"] == 400 and 630 <= short[""] + short["src99"] <= 650
