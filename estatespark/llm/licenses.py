@@ -1,5 +1,8 @@
 """License scans: phrases of licenses, and text blocks that contain most of a license notice.
 
+A block is a line, or a run of words not much longer than the notice, so that notices wrapped over
+several lines are found too.
+
 Notices are found by an exact set-similarity join.  The words of the notices are ordered by
 how many documents hold them, rarest first.  A block that contains at least the threshold's
 share of a notice must hold one of the notice's first words in that order (the prefix), must be
@@ -10,7 +13,8 @@ word.  Only blocks that pass all three filters are compared in full.
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict, deque
+from collections.abc import Container
 
 from pyspark.sql import DataFrame
 
@@ -45,15 +49,19 @@ class NoticeIndex:
 
     def __init__(self, notices: dict[str, str], frequency: dict[bytes, int], threshold: float):
         self.notices: list[tuple[str, set[bytes], int]] = []
+        #: Words in a run that is compared with the notice: room for as many others as may be missing.
+        self.runs: dict[str, int] = {}
         self.prefixes: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
         for label, notice in sorted(notices.items()):
-            words = sorted(set(alnum_words(notice.encode())), key=lambda w: (frequency.get(w, 0), w))
+            written = alnum_words(notice.encode())
+            words = sorted(set(written), key=lambda w: (frequency.get(w, 0), w))
             if not words:
                 continue
             needed = math.ceil(threshold * len(words) - 1e-9)
             for position, word in enumerate(words[:len(words) - needed + 1]):
                 self.prefixes[word].append((len(self.notices), position))
             self.notices.append((label, set(words), needed))
+            self.runs[label] = math.ceil(len(written) / threshold - 1e-9)
 
     def matches(self, block: set[bytes]) -> dict[str, float]:
         """Notices of which the block holds the threshold's share, with that share."""
@@ -71,6 +79,28 @@ class NoticeIndex:
                 found[label] = common / len(words)
         return found
 
+    def matches_in_runs(self, text: list[bytes], labels: Container[str]) -> dict[str, float]:
+        """Of the labelled notices, those of which a run of the text's words holds enough."""
+        found: dict[str, float] = {}
+        for label, words, needed in self.notices:
+            if label not in labels:
+                continue
+            inside: Counter = Counter()
+            run: deque[int] = deque()
+            most = 0
+            for place in [i for i, word in enumerate(text) if word in words]:
+                run.append(place)
+                inside[text[place]] += 1
+                while run[0] <= place - self.runs[label]:
+                    first = text[run.popleft()]
+                    inside[first] -= 1
+                    if not inside[first]:
+                        del inside[first]
+                most = max(most, len(inside))
+            if most >= needed:
+                found[label] = most / len(words)
+        return found
+
 
 def phrase_places(words: list[bytes], phrases: dict[bytes, str]) -> tuple[list[int], set[str]]:
     """Word positions at which any of the phrases starts, and the labels of those found."""
@@ -91,7 +121,7 @@ def license_scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                  threshold: float = 0.8) -> DataFrame:
     """Find license phrases and notices in every document.
 
-    A block is a line of the text.  Returns the id, ``n_words``, ``n_phrases`` (all places of
+    A block is a line of the text or a run of words across lines.  Returns the id, ``n_words``, ``n_phrases`` (all places of
     phrases), ``first_word`` and ``last_word`` (smallest and largest start, null without any),
     ``phrase_labels`` and ``notice_labels`` (sorted arrays) and ``containment`` (the largest
     share of a notice found in one block, 1 where a phrase stands, else 0).  A null or empty
@@ -110,7 +140,9 @@ def license_scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             words = alnum_words(text)
             places, labels = phrase_places(words, sought)
             found: dict[str, float] = {}
-            if not index.prefixes.keys().isdisjoint(words):
+            # No block holds more of a notice than the whole text does.
+            if possible := index.matches(set(words)):
+                found = index.matches_in_runs(words, possible)
                 for line in text.split(b"\n"):
                     for label, share in index.matches(set(alnum_words(line))).items():
                         found[label] = max(share, found.get(label, 0.0))

@@ -1,6 +1,7 @@
 """The corpus operators against brute force, on small texts made up for the tests."""
 
 import random
+import textwrap
 from collections import Counter
 from itertools import combinations
 
@@ -13,7 +14,7 @@ from estatespark.llm.decontaminate import benchmark_hits, drop_benchmark_spans
 from estatespark.llm.elias_fano import EliasFano, encode
 from estatespark.llm.language import identify_language
 from estatespark.llm.language_model import language_model_scores
-from estatespark.llm.licenses import license_scan
+from estatespark.llm.licenses import NOTICES, license_scan
 from estatespark.llm.mixture import leaf_budgets, mix_sources, share_out
 from estatespark.llm.near_duplicates import near_duplicates
 from estatespark.llm.queries import MIX_WEIGHTS, with_domain
@@ -123,6 +124,14 @@ def test_license_places_and_notices(spark):
     assert got[2] == (0, None, None, [], [])
 
 
+def test_notices_wrapped_over_lines(spark):
+    wrapped = {label: "/*\n * " + "\n * ".join(textwrap.wrap(notice, 30)) + "\n */\n" for label, notice in NOTICES.items()}
+    scattered = "\n".join(f"{word} {prose(i, 30)}" for i, word in enumerate(NOTICES["bsd"].split()))
+    docs, _ = table(spark, [*(f"{prose(1)}\n{text}{prose(2)}" for text in wrapped.values()), scattered])
+    got = by_id(license_scan(docs), "notice_labels", "containment")
+    assert all(label in got[i][0] for i, label in enumerate(wrapped)) and got[len(wrapped)] == ([], 0)
+
+
 def test_block_max_search_is_exact():
     draw = np.random.default_rng(3)
     matrix = np.where(draw.random((300, 40)) < 0.1, draw.random((300, 40)), 0)
