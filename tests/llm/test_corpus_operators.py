@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from corpus_pipeline import weighted_mix
 from estatespark.llm.compression_quality import compression_quality
 from estatespark.llm.components import connected_components
 from estatespark.llm.decontaminate import benchmark_hits, drop_benchmark_spans
@@ -237,3 +238,10 @@ def test_documents_of_unlisted_sources_are_mixed(spark):
     # Four epochs of the listed source hold 400 of the 1,050 tokens wanted.
     short = tokens_by_source(10)
     assert short["src0"] == 400 and 630 <= short[""] + short["src99"] <= 650
+
+
+def test_mixed_documents_may_lack_an_id(spark):
+    rows = [*((i, "w " * 10, "en", "src0") for i in range(200)), (None, "without an id", "en", "src15")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    found = [(r["text"], r["epochs"]) for r in weighted_mix(spark, docs, "").where("doc_id is null").collect()]
+    assert found == [("without an id", 4)]
