@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatespark.llm.compression_quality import compression_quality
 from estatespark.llm.decontaminate import benchmark_hits
+from estatespark.llm.fill_in_middle import fill_in_middle, restored
 from estatespark.llm.language import identify_language
 from estatespark.llm.language_model import language_model_scores
 from estatespark.llm.licenses import license_scan
 from estatespark.llm.mixture import mix_sources
 from estatespark.llm.near_duplicates import near_duplicates
+from estatespark.llm.personal_data import CARD, EMAIL, IP, KINDS, PHONE, personal_data
 from estatespark.llm.repeated_spans import drop_repeated_spans
 from estatespark.llm.rules import BASE, WEB_TEXT, passes, rule_ledger
 from estatespark.llm.samples import labelled_texts
 from estatespark.llm.texts import hash_bucket
+from estatespark.llm.token_alignment import alignment_quality
 from estatespark.llm.toxicity import toxicity_scores
 
 #: Kind of publication of each source of the corpus; a source not listed is "other".
@@ -122,3 +127,37 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     scores = language_model_scores(read(spark, folder, "documents"), ~held_out(7, 2))
     return scores.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          F.col("unigram_score").alias("base_score"), "score")
+
+
+def documents_to_fill_in(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document cut at line ends for fill-in-the-middle training, with digests to check it by."""
+    made = fill_in_middle(read(spark, folder, "documents"))
+    return made.select("doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def written_places(places: Column) -> Column:
+    """Places as ``kind:start:end``, by kind and then by start."""
+    names = F.array(*map(F.lit, KINDS))
+    return F.array_join(F.transform(F.array_sort(places), lambda p: F.concat_ws(
+        ":", names[p["kind"].cast("int")], p["start"].cast("string"), p["end"].cast("string"))), ",")
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of personal data in every document: in usual forms, and learned from their surroundings."""
+    number = lambda kind: F.size(F.filter("usual", lambda p: p["kind"] == kind)).cast("long")
+    return personal_data(read(spark, folder, "documents")).select(
+        "doc_id", number(EMAIL).alias("n_email"), number(IP).alias("n_ip"), number(CARD).alias("n_card"),
+        number(PHONE).alias("n_phone"), F.sha2(written_places(F.col("usual")), 256).alias("base_sha256"),
+        written_places(F.concat("usual", "learned")).alias("spans"), F.size("learned").cast("long").alias("n_learned"))
+
+
+def document_token_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a sentencepiece model align in every document.
+
+    ``tokenizers`` is the folder of their files, by default the one that TOKENIZER_DIR names.
+    """
+    files = tokenizers or os.environ["TOKENIZER_DIR"]
+    return alignment_quality(read(spark, folder, "documents"), f"{files}/byte_bpe_50k.json", f"{files}/piece_bpe_32k.model") \
+        .withColumnRenamed("groups", "groups_sha256")
