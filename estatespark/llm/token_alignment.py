@@ -12,8 +12,11 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import json
 import os
+import re
 from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -25,6 +28,11 @@ from estatespark.llm.texts import map_texts, quoted, stored
 #: Texts that are tokenized and aligned together; bounds the memory of a task.
 BATCH_TEXTS = 128
 
+#: How byte-level BPE vocabularies split a text into words before merging.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Gaps that ``tiktoken`` can't split; it fails from about a million characters of white space.
+_LONG_GAP = re.compile(r"(?<!\s)\s{100000}")
+
 
 class Side:
     """One tokenizer: ``encode`` turns texts into lists of ids, ``pieces`` has the bytes of every id."""
@@ -47,18 +55,27 @@ def byte_level_alphabet() -> dict[str, int]:
 
 @functools.lru_cache(2)
 def byte_level_side(model: bytes) -> Side:
-    """A byte-level BPE in the JSON format of ``tokenizers``.  Texts are read after a space."""
+    """A byte-level BPE in the JSON format of ``tokenizers``.  Texts are read after a space.
+
+    ``tiktoken`` gives the same tokens from the same vocabulary in a third of the time, so it reads all
+    texts but those with very long gaps.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core already
+    from tiktoken import Encoding
     from tokenizers import Tokenizer
 
     tokenizer, alphabet = Tokenizer.from_str(model.decode()), byte_level_alphabet()
     tokenizer.encode_special_tokens = True
+    special = {token["content"]: token["id"] for token in json.loads(model)["added_tokens"]}
+    ranks = {bytes(map(alphabet.__getitem__, piece)): i for piece, i in tokenizer.get_vocab().items() if piece not in special}
     pieces = [b""] * tokenizer.get_vocab_size()
-    for piece, i in tokenizer.get_vocab().items():
-        pieces[i] = bytes(alphabet[c] for c in piece) if all(c in alphabet for c in piece) else piece.encode()
+    for piece, i in [*ranks.items(), *((name.encode(), i) for name, i in special.items())]:
+        pieces[i] = piece
+    quick = Encoding("byte level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
 
     def encode(texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in tokenizer.encode_batch([" " + t for t in texts], add_special_tokens=False)]
+        return [tokenizer.encode(" " + t, add_special_tokens=False).ids if len(t) >= 100_000 and _LONG_GAP.search(t)
+                else quick.encode_ordinary(" " + t) for t in texts]
 
     return Side(encode, pieces)
 
@@ -124,7 +141,7 @@ def align(texts: list[bytes | None], sides: list[Side]) -> dict[str, list]:
     if not rows:
         return out
     kept = [[x for x, ok in zip(ids, same) if ok] for ids in encoded]
-    ids = [np.fromiter((i for text in k for i in text), np.int64) for k in kept]
+    ids = [np.fromiter(chain.from_iterable(k), np.int64, sum(map(len, k))) for k in kept]
     ends = [np.cumsum(side.sizes[i]) for side, i in zip(sides, ids)]
     pairs = overlaps(*ends)
     together = ends[0][pairs["a"]] == ends[1][pairs["b"]]

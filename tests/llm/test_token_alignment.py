@@ -7,10 +7,13 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from estatespark.llm.token_alignment import aligned_tokens, alignment_quality, byte_level_side, overlaps, piece_side
 
 FILES = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+PLAIN = Tokenizer.from_file(FILES[0])
+PLAIN.encode_special_tokens = True
 
 
 @settings(max_examples=200, deadline=None)
@@ -66,6 +69,20 @@ def test_alignment_matches_plain_walk(spark):
         assert r["n_best"] == sum(often[k] == most[k[1]] for k in links) and r["count_sum"] == sum(often[k] for k in links)
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.text(max_size=60))
+def test_both_libraries_give_the_same_tokens(text):
+    side = byte_level_side(open(FILES[0], "rb").read())
+    for t in (text, "<|endoftext|>" + text):
+        assert side.encode([t]) == [PLAIN.encode(" " + t, add_special_tokens=False).ids]
+
+
+def test_very_long_gaps():
+    side = byte_level_side(open(FILES[0], "rb").read())
+    for t in (" " * 1_100_000, "x" * 300_000, "a\n" + "\n" * 1_100_000 + "b"):
+        assert b"".join(side.pieces[i] for i in side.encode([t])[0]) == b" " + t.encode()
+
+
 def test_empty_tables_give_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert alignment_quality(docs, *FILES).count() == 0
