@@ -80,14 +80,15 @@ def region_feature_columns(snapshots: DataFrame) -> list[str]:
 
 
 def region_stats_features(sales: DataFrame, snapshots: DataFrame, band: bool = True,
-                          drop: bool = True) -> DataFrame:
+                          drop: bool = True, derived: DataFrame | None = None) -> DataFrame:
     """Training rows of the region-statistics recipe.
 
     parcelid, transactiondate, logerror, then the features: kept attributes, derived
     region features and the snapshot year.  Unmatched sales keep null features.  With
-    ``band`` the labels outside -0.4 .. 0.419 are dropped (null labels stay).
+    ``band`` the labels outside -0.4 .. 0.419 are dropped (null labels stay).  ``derived`` may
+    bring the result of ``region_snapshot_features``, so that training and scoring share it.
     """
-    feats = region_snapshot_features(snapshots).withColumnRenamed(SNAPSHOT_YEAR, SALE_YEAR)
+    feats = (derived or region_snapshot_features(snapshots)).withColumnRenamed(SNAPSHOT_YEAR, SALE_YEAR)
     joined = sales.select(KEY, SALE_DATE, LABEL, SALE_YEAR).join(feats, [KEY, SALE_YEAR], "left")
     if band:
         joined = filter_label_band(joined)
@@ -95,9 +96,9 @@ def region_stats_features(sales: DataFrame, snapshots: DataFrame, band: bool = T
     return joined.select(KEY, SALE_DATE, LABEL, *[F.col(f"`{c}`") for c in cols])
 
 
-def region_stats_scoring_frame(snapshots: DataFrame) -> DataFrame:
+def region_stats_scoring_frame(snapshots: DataFrame, derived: DataFrame | None = None) -> DataFrame:
     """Every snapshot row as (parcelid, year, features) in the training table's feature order."""
-    feats = region_snapshot_features(snapshots).withColumnRenamed(SNAPSHOT_YEAR, SALE_YEAR)
+    feats = (derived or region_snapshot_features(snapshots)).withColumnRenamed(SNAPSHOT_YEAR, SALE_YEAR)
     cols = region_feature_columns(snapshots)
     return feats.select(KEY, *[F.col(f"`{c}`") for c in cols])
 

@@ -7,7 +7,10 @@ import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
 
-from estatespark.learn.trees import ABSOLUTE, DEPTHWISE, fit_trees
+from estatespark.functions.dates import month_index
+from estatespark.learn import tuning
+from estatespark.learn.trees import ABSOLUTE, DEPTHWISE, TreeSettings, boost, fit_trees
+from estatespark.operators.split import fold
 from estatespark.plans import models, recipes
 
 slow = pytest.mark.skipif(os.environ.get("ESTATESPARK_SLOW_TESTS") != "1", reason="long fit")
@@ -36,6 +39,117 @@ def test_trees_beat_the_median_and_repeat(spark, planted, settings):
     assert set(fits[0].split_counts()) <= {"a.x", "b"}
 
 
+def test_a_stump_worked_by_hand(spark):
+    rows = spark.createDataFrame([(1.0, 0.0), (2.0, 0.0), (3.0, 1.0), (4.0, 1.0)], "x double, y double")
+    # Each side has leftovers of 0.5: (2 * 0.5 - 0.2) / (2 + 2) = 0.2 around the mean.
+    stump = boost(rows, ["x"], "y", ["x"], TreeSettings(1, 1, 1.0, alpha=0.2, penalty=2), watch=True)
+    found = [r["prediction"] for r in stump.models[0].predict(rows, ["x"]).orderBy("x").collect()]
+    assert found == pytest.approx([0.3, 0.3, 0.7, 0.7])
+    assert stump.errors == [[(pytest.approx(0.3), None)]]
+    # Medians of 0 start the absolute loss; two of three leftovers of 2 shrink by 3 / (3 + 3).
+    rows = spark.createDataFrame([(float(i), y) for i, y in enumerate([0.0, 0.0, 0.0, 0.0, 2.0, 2.0, 5.0])], "x double, y double")
+    stump = fit_trees(rows, ["x"], "y", ["x"], TreeSettings(1, 1, 0.5, penalty=3, loss="absolute"))
+    found = [r["prediction"] for r in stump.predict(rows, ["x"]).orderBy("x").collect()]
+    assert found == pytest.approx([0.0] * 4 + [0.5] * 3)
+
+
+def test_every_tree_counts_with_the_rate(spark, planted):
+    settings = TreeSettings(4, 3, 0.1)
+    model = fit_trees(planted, ["a.x", "b"], "y", ["id"], settings)
+    first = [r["d"] for r in model.cut(1).predict(planted, ["y"]).select((F.col("prediction") - model.start).alias("d")).distinct().collect()]
+    assert len(first) == 8 and max(map(abs, first)) < 0.1 and len(model.trees) == 4
+
+
+def test_models_grow_side_by_side_and_stop_together(spark, planted):
+    settings = TreeSettings(60, 4, 0.5, row_share=0.8, column_share=0.5, min_rows=2)
+    grown = tuning.cross_validate(planted, ["a.x", "b"], "y", ["id"], settings, folds=3, patience=5)
+    curve = tuning.mean_curve(grown)
+    assert len(grown.errors) == min(60, grown.best_round + 5) and len(curve) == grown.best_round
+    assert curve[-1][1] == min(grown.held_out_means)
+    own = fold(3, 42, ["id"])
+    for k, model in enumerate(grown.models):
+        assert model.error_curve(planted.where(own == k), "y") == pytest.approx([e[k][1] for e in grown.errors])
+        assert model.error_curve(planted.where(own != k), "y") == pytest.approx([e[k][0] for e in grown.errors])
+    alone = boost(planted, ["a.x", "b"], "y", ["id"], replace(settings, rounds=3), [own == 1], watch=True)
+    assert [e[0] for e in alone.errors] == [pytest.approx(e[1]) for e in grown.errors[:3]]
+
+
+def test_a_stopped_search_goes_on(spark, planted, tmp_path, monkeypatch):
+    base, folder = TreeSettings(6, 3, 0.01), str(tmp_path / "trials")
+    candidates = [{"rate": r} for r in (0.01, 0.5, 0.5, 0.1)]
+    fitted = []
+    measure = tuning.cross_validate
+
+    def counted(*args, **named):
+        if len(fitted) == 2:
+            raise InterruptedError
+        fitted.append(args[4].rate)
+        return measure(*args, **named)
+
+    monkeypatch.setattr(tuning, "cross_validate", counted)
+    with pytest.raises(InterruptedError):
+        tuning.search(planted, ["a.x", "b"], "y", ["id"], base, candidates, folder, folds=2)
+    monkeypatch.setattr(tuning, "cross_validate", measure)
+    settings, results = tuning.search(planted, ["a.x", "b"], "y", ["id"], base, candidates, folder, folds=2)
+    rows = {r["candidate"]: r for r in results.collect()}
+    assert fitted == [0.01, 0.5] and settings == replace(base, rate=0.5)
+    assert [i for i, r in rows.items() if r["chosen"]] == [2] and rows[2]["best_mae"] == pytest.approx(rows[3]["best_mae"])
+    steps = tuning.staged_search(planted, ["a.x", "b"], "y", ["id"], replace(base, rounds=2),
+                                 {"rate": candidates[:2], "penalties": [{"penalty": 9.0}, {"penalty": 0.0}]}, folder + "2", folds=2)
+    assert [(s[0], s[1].rate, s[1].penalty) for s in steps] == [("rate", 0.5, 0.0), ("penalties", 0.5, 0.0)]
+
+
+def test_the_earliest_best_candidate_wins(spark):
+    curves = [(1, 1, 0.07), (2, 1, 0.3), (2, 2, 0.05), (2, 3, 0.2), (2, 4, 0.05), (3, 9, 0.05), (4, 1, 0.06), (4, 2, None)]
+    rows = tuning.best_candidate(spark.createDataFrame(curves[::-1], tuning.CURVE)).collect()
+    assert {r["candidate"]: (r["rounds"], r["best_round"], r["chosen"]) for r in rows} == \
+        {1: (1, 1, False), 2: (4, 2, True), 3: (1, 9, False), 4: (1, 1, False)}
+
+
+@pytest.fixture(scope="module")
+def training(spark):
+    """The training rows of the region-statistics models, made once for the tests below."""
+    rows, names = models.region_training(spark, data_dir("sf0.001"))
+    return rows.persist(), names
+
+
+def test_jobs_over_the_tables(spark, training, monkeypatch):
+    monkeypatch.setattr(models, "region_training", lambda *_: training)
+    root, short = data_dir("sf0.001"), replace(DEPTHWISE, rounds=3)
+    curve = models.mae_curve(spark, root, short).orderBy("round").collect()
+    assert [r["round"] for r in curve] == [1, 2, 3] and all(0 < r["train_mae"] and 0 < r["valid_mae"] for r in curve)
+    stopped = models.depthwise_early_stopping(spark, root, short).first()
+    best = min(curve, key=lambda r: r["valid_mae"])
+    assert tuple(stopped) == ("depthwise", best["round"], pytest.approx(best["valid_mae"]), 3)
+    folds = models.cross_validate(spark, root, short).collect()
+    assert folds[-1]["valid_mae_mean"] == min(r["valid_mae_mean"] for r in folds) and folds[0]["valid_mae_std"] > 0
+    counts = models.split_importance(spark, root, replace(short, rounds=2)).collect()
+    assert 0 < sum(r["splits"] for r in counts) <= 2 * 63 and [r["rank"] for r in counts] == list(range(1, len(counts) + 1))
+
+
+def test_error_report(spark, training, monkeypatch):
+    monkeypatch.setattr(models, "region_training", lambda *_: training)
+    root, short = data_dir("sf0.001"), replace(DEPTHWISE, rounds=2)
+    report = models.holdout_error_report(spark, root, short).collect()
+    held_out = models.holdout_split(spark, root).where("holdout and logerror is not null")
+    months = {r["m"]: r["n"] for r in held_out.groupBy(month_index(F.col("transactiondate")).alias("m")).agg(F.count("*").alias("n")).collect()}
+    rows = {level: {r["value"]: r["rows"] for r in report if r["level"] == level} for level in ("all", "county", "month")}
+    assert rows["month"] == months and rows["all"] == {0: sum(months.values())} and sum(rows["county"].values()) == rows["all"][0]
+    whole = next(r for r in report if r["level"] == "all")
+    curve = models.mae_curve(spark, root, short).orderBy("round").collect()
+    assert whole["mae"] == pytest.approx(curve[whole["best_round"] - 1]["valid_mae"]) and abs(whole["bias"]) <= whole["mae"]
+
+
+@pytest.mark.parametrize("settings", [DEPTHWISE, ABSOLUTE])
+def test_every_snapshot_row_is_scored(spark, settings):
+    root = data_dir("sf0.001")
+    scored = models.boosted_scores(spark, root, replace(settings, rounds=4, rate=0.2)).collect()
+    keys = {(r["parcelid"], r["snapshot_year"]) for r in
+            spark.read.parquet(root + "/parcel_attributes.parquet").select("parcelid", "snapshot_year").distinct().collect()}
+    assert {(r["parcelid"], r["year"]) for r in scored} == keys and len(scored) == len(keys)
+    assert all(abs(r["prediction"]) < 0.5 for r in scored)
+
+
 def test_folds_do_not_depend_on_partitioning(spark):
     found = []
     before = spark.conf.get("spark.sql.shuffle.partitions")
