@@ -7,7 +7,6 @@ share a family.
 
 from __future__ import annotations
 
-import re
 from itertools import combinations
 
 import numpy as np
@@ -27,11 +26,11 @@ FAMILIES = {
     "uralic": ("fi", "et", "hu"), "turkic": ("tr", "az", "kk", "uz"), "semitic": ("ar", "he"),
     "indo-aryan": ("hi", "bn", "ur", "mr", "ne", "pa", "gu"),
 }
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def has_letter(text: bytes | None) -> bool:
-    return bool(text) and _LETTER.search(text.decode("utf-8", "replace")) is not None
+    """Whether any character is a letter; signs such as superscript or Roman numbers are none."""
+    return any(map(str.isalpha, (text or b"").decode("utf-8", "replace")))
 
 
 def sequence_counts(text: bytes | None) -> np.ndarray:

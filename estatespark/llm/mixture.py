@@ -45,32 +45,35 @@ def leaf_budgets(tokens: dict[Path, int], weights: dict[Path, float], budget: fl
 
     ``weights`` gives relative weights of nodes by their path from the top; a node without one
     weighs as many tokens as it holds among siblings that have none either, scaled so that they
-    share what weights below 1 leave, or nothing where the given weights reach 1.
+    share what weights below 1 leave, or nothing where the given weights reach 1.  A node without
+    a share can use nothing, so what its siblings leave goes to the parent's siblings.
     """
-    most: dict[Path, float] = defaultdict(float)
     held: dict[Path, float] = defaultdict(float)
     children: dict[Path, set[str]] = defaultdict(set)
     for leaf, n in tokens.items():
         for depth in range(len(leaf) + 1):
-            most[leaf[:depth]] += n * max_epochs
             held[leaf[:depth]] += n
             if depth < len(leaf):
                 children[leaf[:depth]].add(leaf[depth])
+    shares: dict[Path, dict[str, float]] = {}
+    usable = {leaf: float(n * max_epochs) for leaf, n in tokens.items()}
+    for node in sorted(children, key=len, reverse=True):
+        given = {k: weights[(*node, k)] for k in sorted(children[node]) if (*node, k) in weights}
+        rest = max(0.0, 1 - sum(given.values()))
+        others = sum(held[(*node, k)] for k in children[node] if k not in given) or 1
+        shares[node] = {k: given.get(k, rest * held[(*node, k)] / others) for k in sorted(children[node])}
+        usable[node] = sum(usable[(*node, k)] for k, share in shares[node].items() if share > 0)
     budgets: dict[Path, float] = {}
 
     def descend(node: Path, amount: float) -> None:
-        if node not in children:
+        if node not in shares:
             budgets[node] = amount
             return
-        names = sorted(children[node])
-        given = {k: weights[(*node, k)] for k in names if (*node, k) in weights}
-        rest = max(0.0, 1 - sum(given.values()))
-        others = sum(held[(*node, k)] for k in names if k not in given) or 1
-        shares = {k: given.get(k, rest * held[(*node, k)] / others) for k in names}
-        for name, part in share_out(amount, shares, {k: most[(*node, k)] for k in names}).items():
+        for name, part in share_out(amount, shares[node], {k: usable[(*node, k)] for k in shares[node]}).items():
             descend((*node, name), part)
 
-    descend((), min(budget, most[()]))
+    if tokens:
+        descend((), min(budget, usable[()]))
     return budgets
 
 
@@ -83,7 +86,8 @@ def mix_sources(docs: DataFrame, levels: list[str], weights: dict[Path, float],
     chosen document and epoch: the id, the levels, ``n_tokens`` and ``epoch`` (from 0).  The last
     epoch of a leaf is cut before the first document that would exceed the budget.  Null and
     empty texts have no tokens and come along with the epochs that reach their place; rows with
-    equal ids are ranked together by text length.  Other columns are left out.
+    equal ids are ranked together by text length.  Other columns are left out.  An empty table gives
+    an empty mix.
 
     Only one row for each leaf, and one for each of 4,096 parts of its order, is summed up; exact
     running totals are needed inside the one part in which the budget ends.

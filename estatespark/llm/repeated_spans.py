@@ -108,11 +108,13 @@ def drop_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     sentence on.  Sentences covered by any but the first place of a span are removed; the first
     place is that of the smallest id, then of the smallest position.
 
-    Returns the columns of ``docs`` with the shortened text, followed by ``removed_col`` (long).
+    Returns the columns of ``docs`` with the shortened text, followed by ``removed_col`` (long), which
+    replaces a column of that name.  An empty table stays empty.
     Null and empty texts stay as they are, and so do rows with a null id, which are never
     compared.  Rows that repeat an id must repeat the text too; they count as one document and
     all stay.
     """
+    docs = docs.drop(removed_col)
     names = [f"c{i}" for i in range(len(docs.columns))]
     text = names[docs.columns.index(text_col)]
     whole = docs.toDF(*names).join(
