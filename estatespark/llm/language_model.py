@@ -15,10 +15,11 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from estatespark.llm.texts import LOWER_ASCII, prepare, quoted, stored
+from estatespark.llm.texts import LOWER_ASCII, map_texts, prepare, quoted, stored
 
 #: The token that ends every text.  No word is empty.
 END = b""
@@ -80,7 +81,7 @@ class Chunk:
 
 
 def packed(counts: np.ndarray) -> bytes:
-    """64-bit counts with their first bytes together, then the second ones: small counts compress well."""
+    """64-bit numbers with their first bytes together, then the second ones: small numbers compress well."""
     return counts.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
@@ -88,12 +89,21 @@ def unpacked(counts: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(counts, np.uint8).reshape(8, -1).T).view(np.int64)[:, 0]
 
 
+def packed_keys(keys: np.ndarray) -> bytes:
+    """Rising keys as distances, which are small."""
+    return packed(np.diff(keys, prepend=np.uint64(0)).view(np.int64))
+
+
+def unpacked_keys(keys: bytes) -> np.ndarray:
+    return np.cumsum(unpacked(keys).view(np.uint64), dtype=np.uint64)
+
+
 def add_up(lists: pa.Table) -> pa.Table:
     """Answer each chunk's list of one shard with total counts.
 
     One more row, without a chunk, has the number of distinct learned words and their total count.
     """
-    parts = [np.frombuffer(k, np.uint64) for k in lists["keys"].to_pylist()]
+    parts = [unpacked_keys(k) for k in lists["keys"].to_pylist()]
     keys, places = np.unique(np.concatenate(parts), return_inverse=True)
     totals = np.zeros(len(keys), np.int64)
     np.add.at(totals, places, np.concatenate([unpacked(c) for c in lists["counts"].to_pylist()]))
@@ -140,15 +150,19 @@ def language_model_scores(docs: DataFrame, learn: Column, id_col: str = "doc_id"
     size = table.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunks = 1 + size // CHUNK_BYTES
     shards = max(LEAST_SHARDS, chunks)
-    dealt = table.withColumn("chunk", F.pmod(F.xxhash64("id", "text"), F.lit(chunks))).groupBy("chunk")
+    # Texts travel to their chunk compressed, once to list n-grams and once to be scored.
+    dealt = map_texts(table, {"id": F.col("id"), "learned": F.col("learned"),
+                              "chunk": F.pmod(F.xxhash64("id", "text"), F.lit(chunks))}, F.col("text"),
+                      lambda part: {"text": list(map(zstandard.ZstdCompressor(level=6).compress, (t or b"" for t in part)))},
+                      "text binary").groupBy("chunk")
 
     def list_grams(rows: pa.Table) -> pa.Table:
-        chunk = Chunk(rows["text"].to_pylist())
+        chunk = Chunk(list(map(zstandard.ZstdDecompressor().decompress, rows["text"].to_pylist())))
         counts, cuts = chunk.counts(rows["learned"].to_numpy()), chunk.cuts(shards)
         used = np.flatnonzero(np.diff(cuts))
         return pa.table({
             "chunk": pa.array([rows["chunk"][0].as_py()] * len(used), pa.int64()), "shard": pa.array(used, pa.int64()),
-            "keys": pa.array([chunk.keys[cuts[s]:cuts[s + 1]].tobytes() for s in used], pa.binary()),
+            "keys": pa.array([packed_keys(chunk.keys[cuts[s]:cuts[s + 1]]) for s in used], pa.binary()),
             "counts": pa.array([packed(counts[cuts[s]:cuts[s + 1]]) for s in used], pa.binary())})
 
     answers = stored(dealt.applyInArrow(list_grams, "chunk long, shard long, keys binary, counts binary")
@@ -157,7 +171,7 @@ def language_model_scores(docs: DataFrame, learn: Column, id_col: str = "doc_id"
     total, distinct = answers.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
 
     def score(rows: pa.Table, found: pa.Table) -> pa.Table:
-        chunk = Chunk(rows["text"].to_pylist())
+        chunk = Chunk(list(map(zstandard.ZstdDecompressor().decompress, rows["text"].to_pylist())))
         counts = np.concatenate([unpacked(c) for c in found.sort_by("shard")["counts"].to_pylist()])
         alone, in_context = log_probabilities(chunk, counts, total, distinct)
         add = lambda values: np.bincount(chunk.owners, values, rows.num_rows)
