@@ -59,14 +59,16 @@ class Chunk:
         self.first = self.last + 1 - lengths
         self.owners = np.repeat(np.arange(len(texts)), lengths)
         word = np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(words)), np.uint64, len(self.owners))
+        del words  # several times the size of the texts
         before = np.roll(word, 1)
         before[self.first] = word[self.last]
         pair = followed(before, word)
         grams = np.stack([word, pair, followed(np.roll(pair, 1), word)])
         grams = grams & ~np.uint64(3) | np.arange(1, 4, dtype=np.uint64)[:, None]
         grams[2, self.first] = grams[1, self.first]
+        del word, before, pair
         self.keys, places = np.unique(grams, return_inverse=True)
-        self.places = places.reshape(grams.shape)
+        self.places = places.reshape(grams.shape).astype(np.int32)
 
     def counts(self, learned: np.ndarray) -> np.ndarray:
         """How often each key occurs in the learned texts."""

@@ -194,6 +194,34 @@ def test_model_sums_to_one_and_counts_are_exact(spark):
     assert got[21]["score"] < 0 and all(np.isfinite(r["score"]) for r in got.values())
 
 
+def test_scores_match_plain_counts(spark, monkeypatch):
+    from estatespark.llm import language_model
+    monkeypatch.setattr(language_model, "CHUNK_BYTES", 600)
+    draw = random.Random(8)
+    texts = [" ".join(draw.choices("abcdefg", k=draw.randint(0, 60))) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    words = [["<end>", *t.split(), "<end>"] for t in texts]
+    single, pairs, triples = Counter(), Counter(), Counter()
+    for w in words[:40]:
+        single.update(w[1:])
+        pairs.update(zip(w, w[1:]))
+        triples.update(zip(w, w[1:], w[2:]))
+    total, weight = sum(single.values()), language_model.PRIOR
+
+    def log_probability(w):
+        score = 0.0
+        for i in range(1, len(w)):
+            p = (single[w[i]] + 1) / (total + len(single) + 1)
+            p = (pairs[w[i - 1], w[i]] + weight * p) / (single[w[i - 1]] + weight)
+            if i > 1:
+                p = (triples[tuple(w[i - 2:i + 1])] + weight * p) / (pairs[w[i - 2], w[i - 1]] + weight)
+            score += np.log10(p)
+        return score
+
+    got = by_id(language_model_scores(docs, F.col("doc_id") < 40), "score")
+    assert [got[i] for i in range(60)] == pytest.approx(list(map(log_probability, words)))
+
+
 def test_rare_triples_count_in_a_large_corpus(spark):
     filler = [(i, "the same words " * 50_000) for i in range(10)]
     rows = [*filler, (10, "one two three"), (11, "two four"), (20, "one two three"), (21, "three two one"), (22, "one two four")]
