@@ -10,8 +10,6 @@ N-grams are known by 64-bit hashes.
 
 from __future__ import annotations
 
-from itertools import chain
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -53,13 +51,13 @@ class Chunk:
     """
 
     def __init__(self, texts: list[bytes | None]):
-        words = list(map(tokens, texts))
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        # One text after the other: its words take several times the space of their hashes.
+        hashes = [np.fromiter(map(xxhash.xxh3_64_intdigest, tokens(t)), np.uint64) for t in texts]
+        lengths = np.fromiter(map(len, hashes), np.int64, len(hashes))
         self.last = np.cumsum(lengths) - 1
         self.first = self.last + 1 - lengths
         self.owners = np.repeat(np.arange(len(texts)), lengths)
-        word = np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(words)), np.uint64, len(self.owners))
-        del words  # several times the size of the texts
+        word = np.concatenate(hashes)
         before = np.roll(word, 1)
         before[self.first] = word[self.last]
         pair = followed(before, word)
