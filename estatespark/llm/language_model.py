@@ -5,7 +5,7 @@ size.  Each chunk lists its distinct n-grams with the times they occur in learne
 are split by n-gram into shards; a shard adds the counts up and answers every chunk with the totals
 of what it listed.  A chunk then scores its texts from these totals alone.
 
-N-grams are known by 64-bit hashes.
+N-grams are known by 54-bit hashes, beside their length.
 """
 
 from __future__ import annotations
@@ -62,7 +62,7 @@ class Chunk:
         before[self.first] = word[self.last]
         pair = followed(before, word)
         grams = np.stack([word, pair, followed(np.roll(pair, 1), word)])
-        grams = grams & ~np.uint64(3) | np.arange(1, 4, dtype=np.uint64)[:, None]
+        grams = grams >> np.uint64(8) & ~np.uint64(3) | np.arange(1, 4, dtype=np.uint64)[:, None]
         grams[2, self.first] = grams[1, self.first]
         del word, before, pair
         self.keys, places = np.unique(grams, return_inverse=True)
@@ -76,7 +76,7 @@ class Chunk:
 
     def cuts(self, shards: int) -> np.ndarray:
         """Where the keys of each shard start, and the end."""
-        shard = (self.keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
+        shard = (self.keys >> np.uint64(24)) * np.uint64(shards) >> np.uint64(32)
         return np.searchsorted(shard, np.arange(shards + 1, dtype=np.uint64))
 
 
