@@ -41,6 +41,9 @@ REGION_RECIPE_DROPPED = ["typeconstructiontypeid", "storytypeid", "finishedsquar
 # Columns rescaled by the month-effect recipe, with their divisors.
 RESCALE_DIVISORS = {"latitude": 1e6, "longitude": 1e6, "censustractandblock": 1e12}
 
+# Relative lengths of a degree of latitude and of longitude where the parcels lie.
+DEGREE_LENGTHS = (6.0, 5.0)
+
 
 def attribute_columns(snapshots: DataFrame) -> list[str]:
     """Attribute columns of a snapshot table, in table order, without the two keys."""

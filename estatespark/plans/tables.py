@@ -9,12 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from estatespark.columns import (KEY, LABEL, NAMED_TAX_COLUMNS, OUTPUT_KEY, RECORDED_AT,
+from estatespark.columns import (DEGREE_LENGTHS, KEY, LABEL, NAMED_TAX_COLUMNS, OUTPUT_KEY, RECORDED_AT,
                                  SALE_DATE, SALE_YEAR, SNAPSHOT_YEAR, attribute_columns,
                                  double_columns)
 from estatespark.functions.dates import date_part_columns
 from estatespark.functions.scalars import narrow_types as narrow
 from estatespark.operators import aggregates, clean, profile
+from estatespark.operators.drift import column_drift
+from estatespark.operators.history import add_known_errors
+from estatespark.operators.nearest import fill_from_nearest
 from estatespark.plans import features as feat
 from estatespark.plans import inputs
 from estatespark.session import new_run_dir
@@ -200,6 +203,29 @@ def month_coverage(spark: SparkSession, root: str) -> DataFrame:
     return aggregates.month_coverage(inputs.sales(spark, root))
 
 
+def known_error_features(spark: SparkSession, root: str) -> DataFrame:
+    """Each sale with the mean error on record at its date for its parcel, neighbourhood, city and overall."""
+    sales = inputs.sales_attributes(spark, root).select(
+        KEY, SALE_DATE, RECORDED_AT, LABEL, "regionidneighborhood", "regionidcity")
+    return add_known_errors(sales, {"parcel": KEY, "neighbourhood": "regionidneighborhood",
+                                    "city": "regionidcity", "all": None}) \
+        .drop("regionidneighborhood", "regionidcity")
+
+
+def nearest_neighbourhood_fill(spark: SparkSession, root: str) -> DataFrame:
+    """Parcels without a neighbourhood take that of the nearest parcel of the same snapshot."""
+    places = inputs.snapshots(spark, root).select(KEY, SNAPSHOT_YEAR, "regionidneighborhood", "latitude", "longitude")
+    return fill_from_nearest(places, "regionidneighborhood", SNAPSHOT_YEAR, ("latitude", "longitude"),
+                             DEGREE_LENGTHS).drop("latitude", "longitude")
+
+
+def roster_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far the attributes of recorded sales differ from those of the parcels to score."""
+    to_score = inputs.roster_attributes(spark, root)
+    return column_drift(inputs.sales_attributes(spark, root), to_score,
+                        [c for c in to_score.columns if c != OUTPUT_KEY])
+
+
 # ---------------------------------------------------------------- profiled recipe profiles
 
 
