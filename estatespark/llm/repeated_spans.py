@@ -18,43 +18,73 @@ from pyspark.sql import functions as F
 from estatespark.llm.texts import alnum_words, map_texts, quoted, without_places
 
 _SYMBOLS = rb"[^\s0-9A-Za-z\x80-\xff]*"
+_ENDING = rb"[.!?]" + _SYMBOLS + rb"(?=[ \t\r\n]|\Z)"
+_MARKS = "|".join("。！？؟।").encode()
 #: A sentence ends after . ! or ? and any symbols before white space, or at a line break.
-_SENTENCE = re.compile(rb"[^\n]*?[.!?]" + _SYMBOLS + rb"(?=[ \t\r\n]|\Z)[ \t\r]*\n?|[^\n]+\n?|\n")
+_SENTENCE = re.compile(rb"[^\n]*?" + _ENDING + rb"[ \t\r]*\n?|[^\n]+\n?|\n")
+#: The same for text that isn't ASCII, which has further marks that end a sentence anywhere.
+_ANY_SENTENCE = re.compile(rb"[^\n]*?(?:" + _ENDING + b"|" + _MARKS + rb")[ \t\r]*\n?|[^\n]+\n?|\n")
 _CLAUSE = re.compile(rb".*?[,;:]" + _SYMBOLS + rb"[ \t\r]+|.+\Z", re.S)
 _WORD = re.compile(rb"\s*\S+\s*|\s+")
-#: Sentences of more bytes than this are cut behind , ; or : and, if that isn't enough, behind one
-#: word in eight, chosen by the word itself so that equal passages are cut alike.
+#: A character of Chinese or Japanese, which put no spaces between words.
+_UNSPACED = rb"[\xe3-\xe9][\x80-\xbf]{2}"
+_CHARACTER = re.compile(_UNSPACED)
+_ANY_WORD = re.compile(rb"\s*(?:" + _UNSPACED + rb"|(?:(?!" + _UNSPACED + rb")\S)+)\s*|\s+")
+#: Sentences of more bytes than this are cut behind , ; or : and, if that isn't enough, behind the
+#: word with the smallest hash of each so many words in a row.  So equal passages are cut alike, and
+#: no part has more words than that.
 LONG_SENTENCE = 60
+WINDOW = 14
 #: An odd factor and its inverse modulo 2^64, for hashes of consecutive sentences.
 FACTOR = 0x9E3779B97F4A7C17
 INVERSE = pow(FACTOR, -1, 1 << 64)
-_ends_part: dict[bytes, bool] = {}
+_word_orders: dict[bytes, int] = {}
+
+
+def word_order(word: bytes) -> int:
+    """The hash by which a word is chosen; signs without a letter or digit come last."""
+    plain = b" ".join(alnum_words(word))
+    return zlib.crc32(plain) if plain else 1 << 32
 
 
 def at_chosen_words(clause: bytes) -> list[bytes]:
-    if len(_ends_part) > 500_000:
-        _ends_part.clear()
-    parts, start, at = [], 0, 0
-    for word in _WORD.findall(clause):
-        at += len(word)
-        ends = _ends_part.get(word)
-        if ends is None:
-            ends = _ends_part[word] = zlib.crc32(b" ".join(alnum_words(word))) % 8 == 0
-        if ends:
-            parts.append(clause[start:at])
-            start = at
-    return [*parts, clause[start:]] if start < len(clause) else parts
+    if len(_word_orders) > 500_000:
+        _word_orders.clear()
+    words = (_WORD if clause.isascii() else _ANY_WORD).findall(clause)
+    orders = []
+    for word in words:
+        order = _word_orders.get(word)
+        if order is None:
+            order = _word_orders[word] = word_order(word)
+        orders.append(order)
+    parts, done, chosen = [], 0, -1
+    for last in range(WINDOW - 1, len(words)):
+        if chosen <= last - WINDOW:
+            window = orders[last - WINDOW + 1:last + 1]
+            chosen = last - window[::-1].index(min(window))
+        elif orders[last] <= orders[chosen]:
+            chosen = last
+        if chosen >= done:
+            parts.append(b"".join(words[done:chosen + 1]))
+            done = chosen + 1
+    return [*parts, b"".join(words[done:])] if done < len(words) else parts
 
 
 def sentences(text: bytes | None) -> list[bytes]:
     """The text cut into sentences; joined, they give the text back."""
     parts = []
-    for sentence in _SENTENCE.findall(text or b""):
+    text = text or b""
+    for sentence in (_SENTENCE if text.isascii() else _ANY_SENTENCE).findall(text):
         for clause in [sentence] if len(sentence) <= LONG_SENTENCE else _CLAUSE.findall(sentence):
             parts += [clause] if len(clause) <= LONG_SENTENCE else at_chosen_words(clause)
     return parts
 
 
+def count_words(part: bytes, words: list[bytes]) -> int:
+    """The number of words; two characters of a script without spaces count as one more."""
+    return len(words) if not words or part.isascii() else len(words) + len(_CHARACTER.findall(part)) // 2
+
+
 def span_hashes(parts: list[bytes], run: int, min_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash and place of the span that each sentence starts.
 
@@ -63,7 +93,7 @@ def span_hashes(parts: list[bytes], run: int, min_words: int) -> tuple[np.ndarra
     its sentences' hashes, so running sums give it without reading the sentences again.
     """
     words = list(map(alnum_words, parts))
-    counts = np.fromiter(map(len, words), np.int64, len(words))
+    counts = np.fromiter(map(count_words, parts, words), np.int64, len(words))
     worded = np.flatnonzero(counts)
     ends = np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)))[worded]
     totals = np.r_[0, np.cumsum(counts[worded])]
@@ -83,8 +113,8 @@ def repeated_places(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """Places of spans that repeat an earlier span, one row for each document that has any.
 
     Returns ``id`` and ``places``, each a start and an end byte packed as start * 2^32 + end.
-    Counting combines equal spans before the shuffle, and only hashes that occur at least twice
-    are joined back, so a passage that stands in very many documents loads no single task.
+    Counting combines equal spans before the shuffle.  Only hashes that occur at least twice are
+    joined back; where one passage stands in very many documents, adaptive execution splits its join.
     """
 
     def spans(part: list[bytes | None]) -> dict[str, np.ndarray]:
