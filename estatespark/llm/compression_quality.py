@@ -1,9 +1,10 @@
 """Quality scores from compression: does a text shrink more with a good or a bad dictionary?
 
 Two zstandard dictionaries are built, one from good and one from bad labelled texts.  A text
-that resembles good ones compresses better with the first.  The difference of both compressed
-sizes, normalised by size, goes through a logistic calibration that is fitted on labelled
-texts the dictionaries have not seen.
+that resembles good ones compresses better with the first.  What each dictionary saves, as a share
+of the size without one, is the text's closeness to that class.  The difference of both goes through
+a logistic calibration, which also weighs them and is fitted on labelled texts the dictionaries
+have not seen.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import numpy as np
 import zstandard
 from pyspark.sql import DataFrame
 
-from estatespark.llm.samples import LogisticCalibrator
+from estatespark.llm.samples import LogisticCalibrator, with_weight
 from estatespark.llm.texts import map_texts, quoted
 
 DICTIONARY_BYTES = 112_640
@@ -41,14 +42,9 @@ class CompressedSizes:
             self.coders.append(zstandard.ZstdCompressor(**options))
 
     def features(self, texts: list[bytes | None]) -> np.ndarray:
-        """Normalised size differences and the sizes they are normalised by."""
-        rows = []
-        for text in texts:
-            text = text or b""
-            good, bad, plain = (len(c.compress(text)) for c in self.coders)
-            n = max(len(text), 1)
-            rows.append(((bad - good) / max(good, bad), (bad - good) / n, good / n, plain / n, np.log(n)))
-        return np.array(rows).reshape(-1, 5)
+        """The share of the plain compressed size that the good and the bad dictionary save."""
+        sizes = np.array([[len(c.compress(text or b"")) for c in self.coders] for text in texts], float).reshape(-1, 3)
+        return 1 - sizes[:, :2] / sizes[:, 2:]
 
 
 def compression_quality(docs: DataFrame, examples: DataFrame, id_col: str = "doc_id",
@@ -56,27 +52,27 @@ def compression_quality(docs: DataFrame, examples: DataFrame, id_col: str = "doc
                         score_col: str = "score") -> DataFrame:
     """Score every text's quality from 0 to 1 by compression with class dictionaries.
 
-    ``examples`` holds ``id``, ``text`` and ``label`` (1 good, 0 bad) of a bounded sample, as
-    ``labelled_texts`` returns it.  Half of it builds the dictionaries, the other half fits the
+    ``examples`` holds ``id``, ``text``, ``label`` (1 good, 0 bad) and perhaps ``weight`` of a bounded
+    sample, as ``labelled_texts`` returns it.  Half of it builds the dictionaries, the other half fits the
     calibration.  Returns the id, or the columns in ``keep``, and ``score_col``.  Null counts as the empty text, which has a
     score like any other; repeated rows and null ids keep a row each.  With labels of one class only, or none, every score is that class's share (0.5).
     """
     kept = {f"c{i}": quoted(name) for i, name in enumerate(keep or [id_col])}
     named = lambda scored: scored.toDF(*(keep or [id_col]), score_col)
-    rows = examples.orderBy("id", "text").collect()
+    rows = with_weight(examples).orderBy("id", "text").collect()
     texts = [r["text"].encode() for r in rows]
-    labels = np.array([r["label"] for r in rows])
+    labels, weights = np.array([r["label"] for r in rows]), np.array([r["weight"] for r in rows])
     fits = np.zeros(len(rows), bool)  # every second text of each class
     for label in set(labels):
         fits[np.flatnonzero(labels == label)[1::2]] = True
     if len(set(labels[~fits])) < 2 or len(set(labels[fits])) < 2:
-        constant = float(labels.mean()) if len(labels) else 0.5
+        constant = float(np.average(labels, weights=weights)) if len(labels) else 0.5
         return named(map_texts(docs, kept, quoted(text_col), lambda part: {"score": [constant] * len(part)},
                                "score double"))
     good, bad = (build_dictionary([t for t, y, f in zip(texts, labels, fits) if y == c and not f])
                  for c in (1, 0))
     held_back = [t for t, f in zip(texts, fits) if f]
-    calibrate = LogisticCalibrator(CompressedSizes(good, bad).features(held_back), labels[fits])
+    calibrate = LogisticCalibrator(CompressedSizes(good, bad).features(held_back), labels[fits], weights[fits])
     coders: list[CompressedSizes] = []  # made once in each worker: coders cannot be pickled
 
     def score(part: list[bytes | None]) -> dict[str, np.ndarray]:

@@ -6,8 +6,7 @@ several lines are found too.
 Notices are found by an exact set-similarity join.  The words of the notices are ordered by
 how many documents hold them, rarest first.  A block that contains at least the threshold's
 share of a notice must hold one of the notice's first words in that order (the prefix), must be
-long enough, and must still be able to reach the share after the position of the first common
-word.  Only blocks that pass all three filters are compared in full.
+long enough, and both must have enough words left after the first common one.  Only blocks that pass all three filters are compared in full.
 """
 
 from __future__ import annotations
@@ -52,9 +51,11 @@ class NoticeIndex:
         #: Words in a run that is compared with the notice: room for as many others as may be missing.
         self.runs: dict[str, int] = {}
         self.prefixes: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
+        self.order: dict[bytes, tuple[int, bytes]] = {}
         for label, notice in sorted(notices.items()):
             written = alnum_words(notice.encode())
-            words = sorted(set(written), key=lambda w: (frequency.get(w, 0), w))
+            self.order |= {w: (frequency.get(w, 0), w) for w in written}
+            words = sorted(set(written), key=self.order.__getitem__)
             if not words:
                 continue
             needed = math.ceil(threshold * len(words) - 1e-9)
@@ -66,28 +67,32 @@ class NoticeIndex:
     def matches(self, block: set[bytes]) -> dict[str, float]:
         """Notices of which the block holds the threshold's share, with that share."""
         found: dict[str, float] = {}
-        earliest: dict[int, int] = {}
-        for word in block & self.prefixes.keys():
-            for notice, position in self.prefixes[word]:
-                earliest[notice] = min(position, earliest.get(notice, position))
-        for notice, position in earliest.items():
+        ordered = sorted(block & self.order.keys(), key=self.order.__getitem__)
+        possible: dict[int, int] = {}  # by notice: most words in common, from the first common one on
+        for place, word in enumerate(ordered):
+            for notice, position in self.prefixes.get(word, ()):
+                possible.setdefault(notice, min(len(self.notices[notice][1]) - position, len(ordered) - place))
+        for notice, most in possible.items():
             label, words, needed = self.notices[notice]
-            if len(block) < needed or len(words) - position < needed:
+            if most < needed:
                 continue
             common = len(words & block)
             if common >= needed:
                 found[label] = common / len(words)
         return found
 
-    def matches_in_runs(self, text: list[bytes], labels: Container[str]) -> dict[str, float]:
-        """Of the labelled notices, those of which a run of the text's words holds enough."""
-        found: dict[str, float] = {}
+    def matches_in_runs(self, text: list[bytes], labels: Container[str]) -> dict[str, tuple[float, int, int]]:
+        """Of the labelled notices, those of which a run of the text's words holds enough.
+
+        With each come its largest share and the first and last word of the first run that holds it.
+        """
+        found: dict[str, tuple[float, int, int]] = {}
         for label, words, needed in self.notices:
             if label not in labels:
                 continue
             inside: Counter = Counter()
             run: deque[int] = deque()
-            most = 0
+            most, first_word, last_word = 0, 0, 0
             for place in [i for i, word in enumerate(text) if word in words]:
                 run.append(place)
                 inside[text[place]] += 1
@@ -96,9 +101,10 @@ class NoticeIndex:
                     inside[first] -= 1
                     if not inside[first]:
                         del inside[first]
-                most = max(most, len(inside))
+                if len(inside) > most:
+                    most, first_word, last_word = len(inside), run[0], place
             if most >= needed:
-                found[label] = most / len(words)
+                found[label] = most / len(words), first_word, last_word
         return found
 
 
@@ -124,7 +130,8 @@ def license_scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     A block is a line of the text or a run of words across lines.  Returns the id, ``n_words``, ``n_phrases`` (all places of
     phrases), ``first_word`` and ``last_word`` (smallest and largest start, null without any),
     ``phrase_labels`` and ``notice_labels`` (sorted arrays) and ``containment`` (the largest
-    share of a notice found in one block, 1 where a phrase stands, else 0).  A null or empty
+    share of a notice found in one block, 1 where a phrase stands, else 0) and ``blocks`` (label, first and
+    last word of each notice's best block, as ``label:first:last``).  A null or empty
     text has no words and no labels.  Rows are scanned one by one, so repeated rows and null ids keep a row
     each; other columns are left out.
     """
@@ -139,22 +146,26 @@ def license_scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         for text in texts:
             words = alnum_words(text)
             places, labels = phrase_places(words, sought)
-            found: dict[str, float] = {}
+            found: dict[str, tuple[float, int, int]] = {}
             # No block holds more of a notice than the whole text does.
             if possible := index.matches(set(words)):
                 found = index.matches_in_runs(words, possible)
-                for line in text.split(b"\n"):
-                    for label, share in index.matches(set(alnum_words(line))).items():
-                        found[label] = max(share, found.get(label, 0.0))
+                start = 0
+                for line in map(alnum_words, text.split(b"\n")):
+                    for label, share in index.matches(set(line)).items():
+                        if share > found.get(label, (0.0,))[0]:
+                            found[label] = share, start, start + len(line) - 1
+                    start += len(line)
             out["n_words"].append(len(words))
             out["n_phrases"].append(len(places))
             out["first_word"].append(min(places, default=None))
             out["last_word"].append(max(places, default=None))
             out["phrase_labels"].append(sorted(labels))
             out["notice_labels"].append(sorted(found))
-            out["containment"].append(1.0 if places else max(found.values(), default=0.0))
+            out["containment"].append(1.0 if places else max((share for share, _, _ in found.values()), default=0.0))
+            out["blocks"].append([f"{label}:{a}:{b}" for label, (_, a, b) in sorted(found.items())])
         return out
 
     return map_texts(docs, {id_col: quoted(id_col)}, quoted(text_col), scan,
                      "n_words long, n_phrases long, first_word long, last_word long, "
-                     "phrase_labels array<string>, notice_labels array<string>, containment double")
+                     "phrase_labels array<string>, notice_labels array<string>, containment double, blocks array<string>")

@@ -119,7 +119,7 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", F.col("n_phrases").alias("n_base"), "first_word", "last_word",
         joined("phrase_labels").alias("base_labels"),
         joined(F.array_sort(F.array_union("phrase_labels", "notice_labels"))).alias("labels"),
-        F.col("containment").alias("score"))
+        F.col("containment").alias("score"), "blocks")
 
 
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:

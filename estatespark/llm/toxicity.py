@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estatespark.llm.samples import MonotoneCalibrator
+from estatespark.llm.samples import MonotoneCalibrator, with_weight
 from estatespark.llm.texts import alnum_words, map_texts, quoted
 
 STEM_CHARS = 4
@@ -98,7 +98,8 @@ class BlockMaxIndex:
 class NeighbourVote:
     """Votes of the nearest examples, weighted by closeness."""
 
-    def __init__(self, ids: list, examples: list[dict[str, int]], labels: np.ndarray, k: int):
+    def __init__(self, ids: list, examples: list[dict[str, int]], labels: np.ndarray, k: int,
+                 weights: np.ndarray | None = None):
         self.k, idf = k, telling_terms(examples, labels)
         self.term_ids, self.idf = {t: i for i, t in enumerate(idf)}, np.array(list(idf.values()))
         vectors = [self.vector(e) for e in examples]
@@ -108,7 +109,7 @@ class NeighbourVote:
         self.index = BlockMaxIndex([vectors[i] for i in kept], len(idf))
         place = {i: p for p, i in enumerate(kept)}
         raw = np.array([self.vote(*v, skip=place.get(i, -1))[0] for i, v in enumerate(vectors)])
-        self.calibrate = MonotoneCalibrator(raw, labels)
+        self.calibrate = MonotoneCalibrator(raw, labels, weights)
 
     def vector(self, terms: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
         found = sorted((self.term_ids[t], n) for t, n in terms.items() if t in self.term_ids)
@@ -129,21 +130,22 @@ def toxicity_scores(docs: DataFrame, examples: DataFrame, id_col: str = "doc_id"
                     text_col: str = "text", k: int = 15) -> DataFrame:
     """Score every text's toxicity from 0 to 1, with the examples that speak for the score.
 
-    ``examples`` holds ``id``, ``text`` and ``label`` (1 toxic, 0 clean) of a bounded sample, as
-    ``labelled_texts`` returns it; they are fitted on the driver and sent to every task.
+    ``examples`` holds ``id``, ``text``, ``label`` (1 toxic, 0 clean) and perhaps ``weight`` of a bounded
+    sample, as ``labelled_texts`` returns it; they are fitted on the driver and sent to every task.
     Returns the id, ``score``, ``neighbours`` (example ids as text, nearest first) and
     ``cosines``.  A null or empty text, or one without a telling term, has no neighbours and
     gets the share of toxic examples among such texts.  Without examples every score is 0.
     Repeated rows and null ids keep a row each; other columns are left out.
     """
     counted = map_texts(
-        examples, {"id": F.col("id").cast("string"), "label": F.col("label").cast("double")}, F.col("text"),
+        with_weight(examples), {"id": F.col("id").cast("string"), "label": F.col("label").cast("double"), "weight": F.col("weight")},
+        F.col("text"),
         lambda part: {"terms": [sorted(c) for c in map(stems, part)],
                       "counts": [[c[t] for t in sorted(c)] for c in map(stems, part)]},
         "terms array<string>, counts array<long>")
     rows = sorted(counted.collect(), key=lambda r: (r["id"], r["label"]))
     voter = NeighbourVote([r["id"] for r in rows], [dict(zip(r["terms"], r["counts"])) for r in rows],
-                          np.array([r["label"] for r in rows]), k) if rows else None
+                          np.array([r["label"] for r in rows]), k, np.array([r["weight"] for r in rows])) if rows else None
 
     def score(part: list[bytes | None]) -> dict[str, list]:
         if voter is None:
