@@ -4,6 +4,7 @@ The feed arrives as Parquet files in a landing folder, in ``recorded_at`` order,
 up to 420 days after their date.  Each job keeps its progress in a checkpoint folder, so
 a stop and restart resumes where it left off; sinks are written per micro-batch id (or
 by Spark's file sink), so a replayed batch replaces its own output instead of adding to it.
+A batch takes files up to a number of bytes, so many small files don't make many batches.
 
 Cleaning is the batch cleaning (trim, ``yyyy-MM-dd`` layout, calendar check) applied per
 row; exact repeats are dropped across the whole stream with state keyed by the four raw
@@ -20,9 +21,12 @@ from estatespark.columns import KEY, LABEL, RECORDED_AT, SALE_DATE, SALE_YEAR, S
 from estatespark.functions.dates import month_index
 from estatespark.sources.ingest import RAW_SALE_COLUMNS, parsed_sale_date, rejection_reason
 
+#: Bytes of files that one batch takes, about; a larger file is a batch of its own.
+BATCH_BYTES = 256 << 20
 
-def read_feed(spark: SparkSession, landing: str, schema, files_per_batch: int = 1) -> DataFrame:
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+
+def read_feed(spark: SparkSession, landing: str, schema, bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
+    return (spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
             .parquet(landing))
 
 
@@ -40,9 +44,9 @@ def clean_columns(tagged: DataFrame) -> DataFrame:
 
 
 def run_sales_ingest(spark: SparkSession, landing: str, out_dir: str, checkpoint: str, schema,
-                     files_per_batch: int = 1) -> None:
+                     bytes_per_batch: int = BATCH_BYTES) -> None:
     """Ingest every file now in the landing folder; clean rows and rejects go to two tables."""
-    tagged = tag_stream(read_feed(spark, landing, schema, files_per_batch))
+    tagged = tag_stream(read_feed(spark, landing, schema, bytes_per_batch))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -64,13 +68,14 @@ def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def run_sales_enrich(spark: SparkSession, landing: str, snapshots: DataFrame, out_dir: str,
-                     checkpoint: str, schema, files_per_batch: int = 1) -> None:
+                     checkpoint: str, schema, bytes_per_batch: int = BATCH_BYTES) -> None:
     """Append each clean sale, joined to its own year's snapshot row, to a Parquet table.
 
     A stream-static left join: the snapshot table is read as a fixed table; Spark's file
-    sink commits each batch once, so a restart neither loses nor repeats rows.
+    sink commits each batch once, so a restart neither loses nor repeats rows.  Every batch reads
+    ``snapshots``, so give a written table, as ``ingest_snapshots`` returns, not one still to be cleaned.
     """
-    sales = clean_columns(tag_stream(read_feed(spark, landing, schema, files_per_batch)))
+    sales = clean_columns(tag_stream(read_feed(spark, landing, schema, bytes_per_batch)))
     attrs = attribute_columns(snapshots)
     right = snapshots.withColumnRenamed(SNAPSHOT_YEAR, SALE_YEAR)
     enriched = sales.join(right, [KEY, SALE_YEAR], "left").select(
@@ -86,13 +91,13 @@ def read_enriched(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def run_month_effect(spark: SparkSession, landing: str, out_dir: str, checkpoint: str, schema,
-                     files_per_batch: int = 1) -> None:
+                     bytes_per_batch: int = BATCH_BYTES) -> None:
     """Keep per-month label sums current; after each batch write the month-effect table.
 
     The aggregation state is one row per sale month (bounded by the calendar), kept without
     a watermark so that late sales still count for their month.
     """
-    sales = clean_columns(tag_stream(read_feed(spark, landing, schema, files_per_batch)))
+    sales = clean_columns(tag_stream(read_feed(spark, landing, schema, bytes_per_batch)))
     labelled = sales.where(F.col(LABEL).isNotNull())
     sums = (labelled.groupBy(month_index(F.col(SALE_DATE)).alias("month"))
             .agg(F.count(LABEL).alias("sales"), F.sum(LABEL).alias("label_sum")))
