@@ -42,6 +42,15 @@ def test_prefixes_are_as_long_as_the_recall_allows(spark):
     assert prefix_length(docs.limit(0), "doc_id", "text", 5, 0.8, 32, 0.999) == LEVELS
 
 
+def test_one_text_among_thousands_shortens_the_prefixes(spark):
+    draw = random.Random(1)
+    long = " ".join(str(draw.random()) for _ in range(60))
+    for place in (8000, 8001, 8002, 8003):
+        docs = spark.range(8000).selectExpr("id doc_id", "concat('word', id) text") \
+            .union(spark.createDataFrame([(place, long)], "doc_id long, text string"))
+        assert prefix_length(docs, "doc_id", "text", 5, 0.5, 32, 1.0) < LEVELS
+
+
 def test_pairs_at_the_threshold_share_a_prefix(spark):
     draw = random.Random(2)
     pairs = []
