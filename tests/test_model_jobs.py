@@ -8,7 +8,7 @@ from conftest import data_dir
 from pyspark.sql import functions as F
 
 from estatespark.functions.dates import month_index
-from estatespark.learn import tuning
+from estatespark.learn import trees, tuning
 from estatespark.learn.trees import ABSOLUTE, DEPTHWISE, TreeSettings, boost, fit_trees
 from estatespark.operators.split import fold
 from estatespark.plans import models, recipes
@@ -60,6 +60,25 @@ def test_every_tree_counts_with_the_rate(spark, planted):
     assert len(first) == 8 and max(map(abs, first)) < 0.1 and len(model.trees) == 4
 
 
+def test_a_round_takes_one_job_a_level(spark, planted):
+    jobs = []
+    for rounds in (2, 6):
+        spark.sparkContext.setJobGroup(f"fit of {rounds}", "")
+        fit_trees(planted, ["a.x", "b"], "y", ["id"], TreeSettings(rounds, 3, 0.1, row_share=0.8, alpha=0.1, penalty=1))
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"fit of {rounds}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[1] - jobs[0] == 4 * 3
+
+
+def test_rare_values_can_be_split_off_and_many_partitions_agree(spark, monkeypatch):
+    rows = spark.range(6000).selectExpr("id", "double(id) as x", "double(id = 17 or id = 4000) as rare").selectExpr("*", "rare * 90 + x / 6000 as y")
+    settings = TreeSettings(3, 4, 0.5, row_share=0.9, alpha=0.1, penalty=1)
+    whole = fit_trees(rows, ["x", "rare"], "y", ["id"], settings)
+    monkeypatch.setattr(trees, "PARTITION_ROWS", 900)
+    assert fit_trees(rows, ["x", "rare"], "y", ["id"], settings).as_rows() == whole.as_rows()
+    assert whole.as_rows()[0][2:4] == ("rare", 0.5)
+
+
 def test_models_grow_side_by_side_and_stop_together(spark, planted):
     settings = TreeSettings(60, 4, 0.5, row_share=0.8, column_share=0.5, min_rows=2)
     grown = tuning.cross_validate(planted, ["a.x", "b"], "y", ["id"], settings, folds=3, patience=5)
