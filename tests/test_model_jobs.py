@@ -60,6 +60,14 @@ def test_every_tree_counts_with_the_rate(spark, planted):
     assert len(first) == 8 and max(map(abs, first)) < 0.1 and len(model.trees) == 4
 
 
+def test_leaf_medians_of_several_partitions(spark, monkeypatch):
+    monkeypatch.setattr(trees, "PARTITION_ROWS", 100)
+    rows = spark.range(1001).selectExpr("id", "double(id % 2) as x", "if(id % 2 = 0, id, -3 * id) / 1000 as y")
+    stump = fit_trees(rows, ["x"], "y", ["id"], TreeSettings(1, 1, 1.0, loss="absolute"))
+    found = {r["x"]: r["prediction"] for r in stump.predict(rows, ["x"]).distinct().collect()}
+    assert found == {0.0: pytest.approx(0.5, abs=1e-3), 1.0: pytest.approx(-1.5, abs=4e-3)}
+
+
 def test_a_round_takes_one_job_a_level(spark, planted):
     jobs = []
     for rounds in (2, 6):
