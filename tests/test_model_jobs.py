@@ -68,6 +68,16 @@ def test_leaf_medians_of_several_partitions(spark, monkeypatch):
     assert found == {0.0: pytest.approx(0.5, abs=1e-3), 1.0: pytest.approx(-1.5, abs=4e-3)}
 
 
+def test_folds_share_their_jobs(spark, planted):
+    jobs = []
+    for rounds in (2, 5):
+        spark.sparkContext.setJobGroup(f"folds, {rounds}", "")
+        tuning.cross_validate(planted, ["a.x", "b"], "y", ["id"], TreeSettings(rounds, 3, 0.1), folds=3)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"folds, {rounds}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[1] - jobs[0] == 3 * 3
+
+
 def test_a_round_takes_one_job_a_level(spark, planted):
     jobs = []
     for rounds in (2, 6):
