@@ -3,6 +3,7 @@
 import os
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
@@ -88,6 +89,34 @@ def test_a_round_takes_one_job_a_level(spark, planted):
     assert jobs[1] - jobs[0] == 4 * 3
 
 
+def test_sums_of_several_partitions_are_not_shuffled(spark, planted, monkeypatch):
+    stages = []
+    for size in (5000, 1000):
+        monkeypatch.setattr(trees, "PARTITION_ROWS", size)
+        spark.sparkContext.setJobGroup(f"partitions of {size}", "")
+        fit_trees(planted, ["a.x", "b"], "y", ["id"], TreeSettings(2, 3, 0.1))
+        tracker = spark.sparkContext.statusTracker()
+        last = max(tracker.getJobIdsForGroup(f"partitions of {size}"))
+        stages.append(len(tracker.getJobInfo(last).stageIds))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert stages[0] == stages[1]
+
+
+def test_absolute_loss_agrees_over_many_partitions(spark, planted, monkeypatch):
+    settings = TreeSettings(3, 3, 0.5, row_share=0.9, penalty=1, loss="absolute")
+    whole = fit_trees(planted, ["a.x", "b"], "y", ["id"], settings)
+    monkeypatch.setattr(trees, "PARTITION_ROWS", 400)
+    monkeypatch.setattr(trees, "DIRECT_PARTITIONS", 2)
+    assert fit_trees(planted, ["a.x", "b"], "y", ["id"], settings).as_rows() == whole.as_rows()
+
+
+def test_medians_are_found_by_rank():
+    values = np.array([-3.0, -1e-3, -1e-20, 0.0, 1e-6, 0.3, 0.30001, 7.9])
+    found = trees.ranks(values, 3)
+    assert (np.diff(found) >= 0).all() and found[2] == found[3]
+    assert [trees.ranked_value(int(r), 3) for r in found] == pytest.approx([-3, -1e-3, 0, 0, 1e-6, 0.3, 0.30001, 7.9], rel=2 ** -14)
+
+
 def test_rare_values_can_be_split_off_and_many_partitions_agree(spark, monkeypatch):
     rows = spark.range(6000).selectExpr("id", "double(id) as x", "double(id = 17 or id = 4000) as rare").selectExpr("*", "rare * 90 + x / 6000 as y")
     settings = TreeSettings(3, 4, 0.5, row_share=0.9, alpha=0.1, penalty=1)
