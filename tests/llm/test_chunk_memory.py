@@ -2,7 +2,9 @@
 
 import tracemalloc
 
-from estatespark.llm.language_model import Chunk
+import numpy as np
+
+from estatespark.llm.language_model import Chunk, log_probabilities
 
 
 def test_a_chunk_takes_few_bytes_a_token():
@@ -13,3 +15,19 @@ def test_a_chunk_takes_few_bytes_a_token():
         assert tracemalloc.get_traced_memory()[1] < 150 * chunk.places.shape[1]
     finally:
         tracemalloc.stop()
+
+
+def test_n_grams_of_one_length_are_held_at_a_time():
+    texts = [b" ".join(b"w%d" % (i * j % 997) for j in range(200)) for i in range(1, 1001)]
+    tracemalloc.start()
+    try:
+        chunk = Chunk(texts)
+        tokens = chunk.places.shape[1]
+        assert tracemalloc.get_traced_memory()[1] < 110 * tokens
+        counts = np.arange(len(chunk.keys))
+        tracemalloc.reset_peak()
+        held = tracemalloc.get_traced_memory()[0]
+        log_probabilities(chunk, counts, 10, 10)
+        assert tracemalloc.get_traced_memory()[1] - held < 48 * tokens
+    finally:
+        tracemalloc.stop()
