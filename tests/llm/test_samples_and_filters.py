@@ -51,6 +51,14 @@ def test_one_text_among_thousands_shortens_the_prefixes(spark):
         assert prefix_length(docs, "doc_id", "text", 5, 0.5, 32, 1.0) < LEVELS
 
 
+def test_prefixes_follow_from_the_sizes_of_all_texts(spark):
+    docs = spark.createDataFrame([(i, " ".join(f"w{i}x{j}" for j in range(14))) for i in range(50)], "doc_id long, text string")
+    # 8 of 10 runs of five words are shared: 1 - (1 - 0.8 ** 7) ** 32 = 0.99946, and 0.99718 with eight values.
+    for part in (docs, docs.where("doc_id = 3"), docs.union(docs)):
+        lengths = [prefix_length(part, "doc_id", "text", 5, 0.8, 32, recall) for recall in (0.9995, 0.9994, 0.9972, 0.9971)]
+        assert lengths == [6, 7, 7, 8]
+
+
 def test_pairs_at_the_threshold_share_a_prefix(spark):
     draw = random.Random(2)
     pairs = []
